@@ -15,7 +15,7 @@ RESPONSE_COLUMNS = [
 ]
 
 
-def latest_attempt(responses: DataFrame) -> DataFrame:
+def latest_attempt(responses: DataFrame, columns: list[str] | None = RESPONSE_COLUMNS) -> DataFrame:
     """The one answer per (agent, service) that counts: the latest fetch, then
     the highest attempt, then the highest response id.
 
@@ -26,9 +26,9 @@ def latest_attempt(responses: DataFrame) -> DataFrame:
     w = Window.partitionBy("agent_id", "service").orderBy(
         F.col("fetched_at").desc(), F.col("attempt").desc(), F.col("response_id").desc()
     )
+    rows = responses.select(*columns) if columns else responses
     return (
-        responses.select(*RESPONSE_COLUMNS)
-        .withColumn("_rn", F.row_number().over(w))
+        rows.withColumn("_rn", F.row_number().over(w))
         .where(F.col("_rn") == 1)
         .drop("_rn")
     )
@@ -98,15 +98,17 @@ def nested(statused: DataFrame) -> DataFrame:
     )
 
 
-def flatten_orcid(statused: DataFrame) -> DataFrame:
+def flatten_orcid(statused: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per returned registry record of each usable answer."""
     rows = statused.where((F.col("service") == "orcid") & (F.col("outcome") == "ok"))
     return rows.select(
         "agent_id",
+        *keep,
         strip_whitespace(F.col("searched_name")).alias("searched_name"),
         F.posexplode(F.col("orcid").getField("expanded-result")).alias("position", "h"),
     ).select(
         "agent_id",
+        *keep,
         "searched_name",
         F.col("position").cast("int").alias("position"),
         F.col("h")["orcid-id"].alias("orcid_id"),

@@ -44,12 +44,12 @@ def responses_flatten_openalex(spark: SparkSession, data_dir: str) -> DataFrame:
     return rsp.flatten_openalex(rsp.status(Tables(spark, data_dir).lookup_response))
 
 
-def score_hits(hits: DataFrame, floor: int = m.DEFAULT_FLOOR) -> DataFrame:
+def score_hits(hits: DataFrame, floor: int = m.DEFAULT_FLOOR, keep: tuple[str, ...] = ()) -> DataFrame:
     """Match rows for parsed registry hits: one per (agent, hit position)."""
     scored = m.score_variants(reg.variants_array(hits))
     floored = m.apply_floor(m.best_variant(scored), floor)
     return floored.select(
-        "agent_id", "position", "searched_name", "target_name", "best_match_source_field", "orcid_id", "score"
+        "agent_id", "position", *keep, "searched_name", "target_name", "best_match_source_field", "orcid_id", "score"
     )
 
 
