@@ -13,7 +13,7 @@ value and need no import of this package on the executors.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, IntegerType
@@ -192,45 +192,65 @@ def _partial(a: Column, b: Column) -> Column:
     )
 
 
-def weighted_ratio(a: Column, b: Column) -> Column:
-    """Score two names 0 to 100, tolerant of case, word order and partial overlap.
+def with_weighted_ratio(df: DataFrame, a: str, b: str, out: str = "score") -> DataFrame:
+    """Add ``out``: the two names scored 0 to 100, tolerant of case, word
+    order and partial overlap.
 
     Both sides are prepared (``prepare``); an empty side scores 0.  With
     ``r`` the longer over the shorter length: below 1.5 the score is the best
     of the plain ratio and 0.95 times the sorted-token and token-set ratios;
     otherwise the partial (best-window) forms of those, scaled by 0.9, or by
-    0.6 when ``r`` exceeds 8.  Only the forms a row needs are computed.
+    0.6 when ``r`` exceeds 8.  Only the forms a row needs are computed, and
+    each intermediate is a column of its own so it is evaluated once.
     """
-    pa, pb = prepare(a), prepare(b)
-    la, lb = F.length(pa), F.length(pb)
-    r = F.greatest(la, lb).cast("double") / F.least(la, lb).cast("double")
-    usable = (la > 0) & (lb > 0)
-    full = usable & (r < 1.5)
-    part = usable & (r >= 1.5)
-
-    wa, wb = _words(pa), _words(pb)
-    sort_a, sort_b = _join(F.array_sort(wa)), _join(F.array_sort(wb))
-    sa, sb = F.array_distinct(wa), F.array_distinct(wb)
-    sect = _join(F.array_sort(F.array_intersect(sa, sb)))
-    c_ab = F.trim(F.concat(sect, F.lit(" "), _join(F.array_sort(F.array_except(sa, sb)))))
-    c_ba = F.trim(F.concat(sect, F.lit(" "), _join(F.array_sort(F.array_except(sb, sa)))))
+    c = F.col
+    t = df.withColumns({"_pa": prepare(c(a)), "_pb": prepare(c(b))})
+    t = t.withColumns({"_la": F.length("_pa"), "_lb": F.length("_pb"), "_wa": _words(c("_pa")), "_wb": _words(c("_pb"))})
+    r = F.greatest("_la", "_lb").cast("double") / F.least("_la", "_lb").cast("double")
+    t = t.withColumns({"_usable": (c("_la") > 0) & (c("_lb") > 0), "_r": r})
+    t = t.withColumns({"_full": c("_usable") & (c("_r") < 1.5), "_part": c("_usable") & (c("_r") >= 1.5)})
+    sa, sb = F.array_distinct("_wa"), F.array_distinct("_wb")
+    t = t.withColumns(
+        {
+            "_sort_a": _join(F.array_sort("_wa")),
+            "_sort_b": _join(F.array_sort("_wb")),
+            "_sect": _join(F.array_sort(F.array_intersect(sa, sb))),
+            "_rest_a": _join(F.array_sort(F.array_except(sa, sb))),
+            "_rest_b": _join(F.array_sort(F.array_except(sb, sa))),
+        }
+    )
+    t = t.withColumns(
+        {
+            "_c_ab": F.trim(F.concat(c("_sect"), F.lit(" "), c("_rest_a"))),
+            "_c_ba": F.trim(F.concat(c("_sect"), F.lit(" "), c("_rest_b"))),
+        }
+    )
 
     def ratio_if(cond, x, y):
-        x, y = F.when(cond, x), F.when(cond, y)
+        x, y = F.when(c(cond), c(x)), F.when(c(cond), c(y))
         return ratio_from_lcs(F.length(x), F.length(y), lcs_length(x, y))
 
     def partial_if(cond, x, y):
-        return _partial(F.when(cond, x), F.when(cond, y))
-
-    base = ratio_if(usable, pa, pb)
-    tsort = ratio_if(full, sort_a, sort_b)
-    tset = F.greatest(ratio_if(full, sect, c_ab), ratio_if(full, sect, c_ba), ratio_if(full, c_ab, c_ba))
-    p = F.when(r > 8, F.lit(0.6)).otherwise(F.lit(0.9))
-    partial = partial_if(part, pa, pb)
-    psort = partial_if(part, sort_a, sort_b)
-    pset = F.greatest(partial_if(part, sect, c_ab), partial_if(part, sect, c_ba), partial_if(part, c_ab, c_ba))
-
-    best_full = F.greatest(base, F.lit(0.95) * tsort, F.lit(0.95) * tset)
-    best_part = F.greatest(base, p * partial, (F.lit(0.95) * p) * psort, (F.lit(0.95) * p) * pset)
-    score = F.when(full, best_full).when(part, best_part)
-    return F.when(usable, round_half_even(score)).otherwise(F.lit(0))
+        return _partial(F.when(c(cond), c(x)), F.when(c(cond), c(y)))
+
+    parts = {
+        "_base": ratio_if("_usable", "_pa", "_pb"),
+        "_tsort": ratio_if("_full", "_sort_a", "_sort_b"),
+        "_t1": ratio_if("_full", "_sect", "_c_ab"),
+        "_t2": ratio_if("_full", "_sect", "_c_ba"),
+        "_t3": ratio_if("_full", "_c_ab", "_c_ba"),
+        "_p0": partial_if("_part", "_pa", "_pb"),
+        "_psort": partial_if("_part", "_sort_a", "_sort_b"),
+        "_p1": partial_if("_part", "_sect", "_c_ab"),
+        "_p2": partial_if("_part", "_sect", "_c_ba"),
+        "_p3": partial_if("_part", "_c_ab", "_c_ba"),
+    }
+    t = t.withColumns(parts)
+    p = F.when(c("_r") > 8, F.lit(0.6)).otherwise(F.lit(0.9))
+    best_full = F.greatest(c("_base"), F.lit(0.95) * c("_tsort"), F.lit(0.95) * F.greatest("_t1", "_t2", "_t3"))
+    best_part = F.greatest(
+        c("_base"), p * c("_p0"), (F.lit(0.95) * p) * c("_psort"), (F.lit(0.95) * p) * F.greatest("_p1", "_p2", "_p3")
+    )
+    score = F.when(c("_full"), best_full).when(c("_part"), best_part)
+    t = t.withColumn(out, F.when(c("_usable"), round_half_even(score)).otherwise(F.lit(0)))
+    return t.drop(*[x for x in t.columns if x.startswith("_") and x not in df.columns])

@@ -76,40 +76,50 @@ def join_small_keys(df: DataFrame, keys: DataFrame, how: str, max_broadcast: int
     return df.join(small, "block_key", how)
 
 
-def salt_plan(sizes: DataFrame, pairs_per_task: int = DEFAULT_PAIRS_PER_TASK) -> DataFrame:
-    """Salt count per hot block: ``ceil(pairs / pairs_per_task)``, at most one
-    bucket per agent.  Blocks under the budget are absent (one bucket)."""
-    salts = F.least(F.col("agents"), F.ceil(F.col("pairs") / F.lit(pairs_per_task))).cast("int")
-    return sizes.where(F.col("pairs") > pairs_per_task).select("block_key", salts.alias("salts"))
-
-
-def blocked_pairs(
-    agents: DataFrame,
-    records: DataFrame,
+def salted_pairs(
+    left: DataFrame,
+    right: DataFrame,
+    keys: list[str],
+    spread: str,
     pairs_per_task: int = DEFAULT_PAIRS_PER_TASK,
     max_broadcast: int = MAX_BROADCAST_KEYS,
 ) -> DataFrame:
+    """Equi-join ``left`` and ``right`` on ``keys``, salting hot keys.
+
+    A key whose pair count exceeds ``pairs_per_task`` gets
+    ``ceil(pairs / pairs_per_task)`` buckets (at most one per left row): left
+    rows are spread over them by a hash of ``spread`` and right rows are copied
+    into each.  Every pair is produced once.  The hot-key table is small (its
+    pairs add up to at most the output); its row count is checked first, it
+    is broadcast only up to ``max_broadcast`` rows and joined with a shuffle
+    beyond that, and it is skipped when empty.  Adds column ``salt``.
+    """
+    sizes = (
+        left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nl"))
+        .join(right.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nr")), keys)
+        .withColumn("_pairs", F.col("_nl") * F.col("_nr"))
+    )
+    salts = F.least(F.col("_nl"), F.ceil(F.col("_pairs") / F.lit(pairs_per_task))).cast("int")
+    hot = sizes.where(F.col("_pairs") > pairs_per_task).select(*keys, salts.alias("_salts"))
+    n_hot = hot.count()
+    if n_hot == 0:
+        return left.withColumn("salt", F.lit(0)).join(right.withColumn("salt", F.lit(0)), [*keys, "salt"])
+    small = F.broadcast(hot) if n_hot <= max_broadcast else hot
+    n = F.coalesce(F.col("_salts"), F.lit(1))
+    lt = left.join(small, keys, "left").withColumn("salt", F.pmod(F.xxhash64(spread), n).cast("int")).drop("_salts")
+    rt = right.join(small, keys, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), n - 1))).drop("_salts")
+    return lt.join(rt, [*keys, "salt"])
+
+
+def blocked_pairs(agents: DataFrame, records: DataFrame, pairs_per_task: int = DEFAULT_PAIRS_PER_TASK) -> DataFrame:
     """All (agent, record) pairs with equal block keys, with ``relevance``.
 
     Output: ``agent_id, searched_name, orcid_id, relevance, block_key, salt``;
-    the rows are hash-partitioned by ``(block_key, salt)``.
+    each agent's pairs share one (block_key, salt) bucket.
     """
-    hot = salt_plan(block_sizes(agents, records), pairs_per_task)
-    n_hot = hot.count()
-    if n_hot == 0:
-        a = agents.withColumn("salt", F.lit(0))
-        r = records.withColumn("salt", F.lit(0))
-    else:
-        small = F.broadcast(hot) if n_hot <= max_broadcast else hot
-        a = agents.join(small, "block_key", "left").withColumn(
-            "salt", F.pmod(F.xxhash64("agent_id"), F.coalesce(F.col("salts"), F.lit(1))).cast("int")
-        ).drop("salts")
-        r = records.join(small, "block_key", "left").withColumn(
-            "salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("salts"), F.lit(1)) - 1))
-        ).drop("salts")
-    a = a.withColumnRenamed("tokens", "agent_tokens")
-    r = r.withColumnRenamed("tokens", "record_tokens")
-    pairs = a.join(r, ["block_key", "salt"])
+    a = agents.withColumnRenamed("tokens", "agent_tokens")
+    r = records.withColumnRenamed("tokens", "record_tokens")
+    pairs = salted_pairs(a, r, ["block_key"], "agent_id", pairs_per_task)
     relevance = F.size(F.array_intersect("agent_tokens", "record_tokens")).cast("int")
     return pairs.select("agent_id", "searched_name", "orcid_id", relevance.alias("relevance"), "block_key", "salt")
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from namelink.functions.similarity import lcs_lengths, ratio_from_lcs, round_half_even, weighted_ratio
+from namelink.functions.similarity import lcs_lengths, ratio_from_lcs, round_half_even, with_weighted_ratio
 
 DEFAULT_FLOOR = 50
 DEFAULT_THRESHOLD = 70
@@ -122,7 +122,7 @@ def top_k_choices(candidates_with_variants: DataFrame, k: int = 3) -> DataFrame:
     choices = candidates_with_variants.select(
         "agent_id", "searched_name", "orcid_id", "rank", F.explode("variants").alias("v")
     ).select("agent_id", "searched_name", "orcid_id", "rank", "v.ord", "v.name")
-    scored = choices.withColumn("score", weighted_ratio(F.col("searched_name"), F.col("name")))
+    scored = with_weighted_ratio(choices, "searched_name", "name")
     w = Window.partitionBy("agent_id").orderBy(F.col("score").desc(), F.col("rank").asc(), F.col("ord").asc())
     return (
         scored.withColumn("position", F.row_number().over(w).cast("int"))

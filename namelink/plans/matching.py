@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namelink.functions.similarity import weighted_ratio
+from namelink.functions.similarity import with_weighted_ratio
 from namelink.operators import matching as m
 from namelink.operators import reports as rep
 from namelink.plans.sql_common import with_ctes
@@ -33,9 +33,8 @@ def pairs_weighted_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = m.with_variants(st.slice, st.record_variants).select(
         "agent_id", "searched_name", "orcid_id", F.explode("variants").alias("v")
     )
-    return rows.select(
-        "agent_id", "orcid_id", F.col("v.field").alias("field"), weighted_ratio(F.col("searched_name"), F.col("v.name")).alias("score")
-    )
+    pairs = rows.select("agent_id", "orcid_id", "searched_name", F.col("v.field").alias("field"), F.col("v.name").alias("name"))
+    return with_weighted_ratio(pairs, "searched_name", "name").select("agent_id", "orcid_id", "field", "score")
 
 
 def match_best_variant(spark: SparkSession, data_dir: str) -> DataFrame:
