@@ -206,7 +206,8 @@ def with_weighted_ratio(df: DataFrame, a: str, b: str, out: str = "score") -> Da
     c = F.col
     t = df.withColumns({"_pa": prepare(c(a)), "_pb": prepare(c(b))})
     t = t.withColumns({"_la": F.length("_pa"), "_lb": F.length("_pb"), "_wa": _words(c("_pa")), "_wb": _words(c("_pb"))})
-    r = F.greatest("_la", "_lb").cast("double") / F.least("_la", "_lb").cast("double")
+    shorter = F.least("_la", "_lb")
+    r = F.when(shorter > 0, F.greatest("_la", "_lb").cast("double") / shorter.cast("double"))
     t = t.withColumns({"_usable": (c("_la") > 0) & (c("_lb") > 0), "_r": r})
     t = t.withColumns({"_full": c("_usable") & (c("_r") < 1.5), "_part": c("_usable") & (c("_r") >= 1.5)})
     sa, sb = F.array_distinct("_wa"), F.array_distinct("_wb")

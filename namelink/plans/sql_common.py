@@ -102,7 +102,7 @@ CTES = {
     "reg": (
         "SELECT * FROM registry_record QUALIFY row_number() OVER (PARTITION BY orcid_id "
         "ORDER BY last_modified DESC, given_names DESC NULLS LAST, family_names DESC NULLS LAST, "
-        "credit_name DESC NULLS LAST) = 1"
+        "credit_name DESC NULLS LAST, other_names DESC NULLS LAST, email DESC NULLS LAST) = 1"
     ),
     "variants_raw": (
         "SELECT orcid_id, 0 AS grp, 0 AS pos, 'full_name' AS field, concat_ws(' ', given_names, family_names) AS name FROM reg "
