@@ -125,9 +125,10 @@ def blocked_pairs(agents: DataFrame, records: DataFrame, pairs_per_task: int = D
 
 
 def _rank_window():
-    # Each agent's pairs live in one (block_key, salt) bucket, so partitioning
-    # the window by the bucket plus the agent reuses the join's partitioning.
-    return Window.partitionBy("block_key", "salt", "agent_id").orderBy(
+    # Ranking sorts on a numeric key first.  When only a window of ranks is
+    # kept, each task first cuts its own rows to that window, so the shuffle
+    # by agent moves at most the window per agent and task.
+    return Window.partitionBy("agent_id").orderBy(
         F.col("relevance").desc(), F.col("orcid_id").asc()
     )
 

@@ -119,9 +119,16 @@ def top_k_choices(candidates_with_variants: DataFrame, k: int = 3) -> DataFrame:
     variant order; ties keep the earlier choice.  The position filter lets
     Spark keep only each task's top k per agent before the shuffle.
     """
-    choices = candidates_with_variants.select(
-        "agent_id", "searched_name", "orcid_id", "rank", F.explode("variants").alias("v")
-    ).select("agent_id", "searched_name", "orcid_id", "rank", "v.ord", "v.name")
+    spark = candidates_with_variants.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Hash-partition by agent with a fixed count before the Python scoring:
+    # the kernel then runs on every core even when the rows are few, and the
+    # per-agent ranking below reuses this partitioning.
+    choices = (
+        candidates_with_variants.select("agent_id", "searched_name", "orcid_id", "rank", F.explode("variants").alias("v"))
+        .select("agent_id", "searched_name", "orcid_id", "rank", "v.ord", "v.name")
+        .repartition(n, "agent_id")
+    )
     scored = with_weighted_ratio(choices, "searched_name", "name")
     w = Window.partitionBy("agent_id").orderBy(F.col("score").desc(), F.col("rank").asc(), F.col("ord").asc())
     return (

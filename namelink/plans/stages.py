@@ -19,6 +19,8 @@ from namelink.operators import extract as ex
 from namelink.operators import matching as m
 from namelink.operators import registry as reg
 from namelink.operators import screening as scr
+from namelink.operators.sinks import save_stage
+from namelink.session import fresh_dir
 from namelink.sources.tables import Tables
 
 
@@ -45,6 +47,9 @@ class RegistryStages:
         self.tables = tables
         self.options = options
 
+    def _saved(self, df: DataFrame, name: str) -> DataFrame:
+        return save_stage(df, fresh_dir(self.tables.spark, name))
+
     # -- agents -------------------------------------------------------------
 
     @cached_property
@@ -84,13 +89,20 @@ class RegistryStages:
 
     @cached_property
     def record_variants(self) -> DataFrame:
-        return reg.variants_array(self.registry)
+        """Current records with their variants, materialised once.
+
+        The merged registry feeds both the block sizing and the join, and the
+        scoring join after them; saving it as a Parquet table in the shared
+        ``spark.checkpoint.dir`` computes the merge once and cuts the lineage.
+        """
+        return self._saved(reg.variants_array(self.registry), "registry_variants")
 
     # -- candidates ---------------------------------------------------------
 
     @cached_property
     def agent_keys(self) -> DataFrame:
-        return cand.agent_keys(self.kept)
+        """Blocking view of kept agents, materialised once for sizing and join."""
+        return self._saved(cand.agent_keys(self.kept), "agent_keys")
 
     @cached_property
     def record_keys(self) -> DataFrame:
