@@ -191,21 +191,28 @@ def link_changed_since(
     return upsert_changed(t.target_link, changed, winners, out_dir or fresh_dir(spark, "link_upsert"))
 
 
-def link_resume_after_stop(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Link only agents not yet in the link table; append their key winners.
-
-    Returns the passed matches of the resumed agents.  The appended rows are
-    saved to ``out_dir/appended``; together with the existing table they make
-    the next run skip these agents as well.
+def resume_link(tables: Tables, link_table: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Link the agents that have no row in ``link_table`` yet.
+
+    Returns ``(passed, appended)``: the passed matches of those agents, and
+    their key winners in the link table's layout, saved under
+    ``out_dir/appended`` as the rows to append.  A rerun against the link
+    table plus the appended rows skips these agents and so appends nothing;
+    agents that ended in the ledger are processed again with the same result.
     """
-    t = Tables(spark, data_dir)
-    done = t.target_link.select("agent_id").distinct()
-    st = RegistryStages(t)
+    done = link_table.select("agent_id").distinct()
+    st = RegistryStages(tables)
     st.extracted = st.extracted.join(done, "agent_id", "left_anti")
-    path = out_dir or fresh_dir(spark, "link_resume")
-    st = save_stages(st, path)
-    sinks.save_stage(rep.as_link_rows(rep.key_winner(st.passed)), f"{path}/appended")
-    return st.passed
+    st = save_stages(st, out_dir)
+    appended = sinks.save_stage(rep.as_link_rows(rep.key_winner(st.passed)), f"{out_dir}/appended")
+    return st.passed, appended
+
+
+def link_resume_after_stop(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Resume a stopped run: link only agents absent from ``target_link``."""
+    t = Tables(spark, data_dir)
+    passed, _ = resume_link(t, t.target_link, out_dir or fresh_dir(spark, "link_resume"))
+    return passed
 
 
 _LEDGER_SELECT = """SELECT s.agent_id, s.searched_name AS name,
