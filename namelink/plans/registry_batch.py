@@ -20,7 +20,7 @@ from namelink.operators import matching as m
 from namelink.operators import reports as rep
 from namelink.operators import screening as scr
 from namelink.operators import sinks
-from namelink.plans.sql_common import with_ctes
+from namelink.plans.sql_common import INSTITUTION_LIST, TITLE_LIST, WS, extract_where, strip_unicode, with_ctes
 from namelink.plans.stages import INTENDED, LinkOptions, RegistryStages
 from namelink.session import fresh_dir
 from namelink.sources.tables import Tables
@@ -265,3 +265,32 @@ UNION ALL SELECT 'match', 'passed', (SELECT count(*) FROM passed)
 UNION ALL SELECT 'match', 'failed', (SELECT count(*) FROM failed)""",
     upto="failed",
 )
+
+
+def _words(x: str) -> str:
+    return f"coalesce(list_filter(regexp_split_to_array(lower({x}), '{WS}+'), lambda t: t <> ''), [])"
+
+
+_INTENT_OVERRIDES = {
+    "extracted": (
+        "SELECT DISTINCT a.agent_id, a.first_name, a.middle_name, a.last_name, a.title FROM conformed a "
+        "WHERE a.agent_id IN (SELECT agent_id FROM collector) AND " + extract_where()
+    ),
+    "stripped": (
+        f"SELECT agent_id, {strip_unicode('first_name')} AS first_name, {strip_unicode('middle_name')} AS middle_name, "
+        f"{strip_unicode('last_name')} AS last_name, title, first_name AS raw_first FROM extracted"
+    ),
+    "screened": (
+        "SELECT * EXCLUDE (raw_first), CASE "
+        f"WHEN lower(first_name) IN ({TITLE_LIST}) THEN 'title' "
+        f"WHEN coalesce(contains(raw_first, '&') OR regexp_matches(raw_first, '(^|{WS})[aA][nN][dD]({WS}|$)'), false) "
+        "THEN 'team' "
+        f"WHEN len(list_filter(list_concat({_words('first_name')}, {_words('middle_name')}, {_words('last_name')}), "
+        f"lambda w: w IN ({INSTITUTION_LIST}))) > 0 THEN 'institution' "
+        "WHEN length(first_name) = 1 OR length(last_name) = 1 THEN 'short_name' "
+        "WHEN first_name IS NULL OR last_name IS NULL THEN 'missing_name' "
+        "END AS failure_point FROM stripped"
+    ),
+}
+
+LINK_REGISTRY_INTENT_MODES_SQL = with_ctes("SELECT * FROM passed", upto="passed", overrides=_INTENT_OVERRIDES)

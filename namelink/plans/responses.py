@@ -232,3 +232,12 @@ WHERE match_confidence >= 70""",
         "oa_lcs": f"SELECT a, b, {lcs('a', 'b')} AS l FROM oa_pairs",
     },
 )
+
+RESPONSES_NESTED_SQL = _resp_ctes(
+    f"""SELECT s.agent_id, {_TRIM.replace('searched_name', 's.searched_name')} AS searched_name,
+  CASE WHEN s.outcome = 'ok' THEN (SELECT list(struct_pack(orcid_id := f.orcid_id, given_names := f.given_names,
+      family_names := f.family_names, credit_name := f.credit_name, other_names := f.other_names, email := f.email)
+      ORDER BY f.position) FROM flat f WHERE f.agent_id = s.agent_id) END AS candidates,
+  CASE WHEN s.outcome <> 'ok' THEN s.outcome END AS error_code
+FROM status s WHERE s.service = 'orcid'"""
+)
