@@ -138,6 +138,57 @@ def ranked(pairs: DataFrame) -> DataFrame:
     return pairs.withColumn("rank", F.row_number().over(_rank_window()).cast("int"))
 
 
+def ranked_spread(pairs: DataFrame, partitions: int | None = None) -> DataFrame:
+    """The ranks of ``ranked``, without putting any agent's pairs in one task.
+
+    All pairs are range-partitioned on (agent, relevance descending, id) and
+    sorted inside each range, so an agent with millions of candidates spans
+    several ranges.  A rank is then the row's position in its range, plus the
+    agent's rows in the ranges before it; those counts come from a small
+    table with one row per (range, agent), and the per-agent sum runs over at
+    most ``partitions`` rows.  Used when every rank is kept; a window cut to
+    the first ranks already bounds each task by the cut.
+    """
+    spark = pairs.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col("agent_id").asc(), F.col("relevance").desc(), F.col("orcid_id").asc()]
+    spread = (
+        pairs.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id())
+    )
+    before = Window.partitionBy("agent_id").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    per_range = (
+        spread.groupBy("_part", "agent_id")
+        .agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
+        .withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+        .select("_part", "agent_id", "_first", "_before")
+    )
+    rank = (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("int")
+    return spread.join(per_range, ["_part", "agent_id"]).withColumn("rank", rank).drop("_part", "_pos", "_first", "_before")
+
+
+# Most candidates one agent's ranking window may sort in a single task.
+DEFAULT_MAX_CANDIDATES = 1_000_000
+
+
+def ranked_all(pairs: DataFrame, sizes: DataFrame, max_candidates: int = DEFAULT_MAX_CANDIDATES) -> DataFrame:
+    """Every pair with its rank, each agent's ranking bounded per task.
+
+    An agent's candidates are the records of its block.  Blocks with at most
+    ``max_candidates`` records are ranked with an ordinary window; the few
+    larger ones (found from the block sizes, their count checked before the
+    key list is broadcast) go through ``ranked_spread``.
+    """
+    big = sizes.where(F.col("records") > max_candidates).select("block_key")
+    if big.limit(1).count() == 0:
+        return ranked(pairs)
+    small_pairs = join_small_keys(pairs, big, "left_anti")
+    big_pairs = join_small_keys(pairs, big, "left_semi")
+    return ranked(small_pairs).unionByName(ranked_spread(big_pairs))
+
+
 def sliced(pairs: DataFrame, start: int = 0, rows: int = 6) -> DataFrame:
     """Ranks ``start + 1`` to ``start + rows`` of each agent, as a search
     service's start and rows parameters return them.

@@ -118,7 +118,8 @@ class RegistryStages:
 
     @cached_property
     def blocked(self) -> DataFrame:
-        return cand.ranked(self.pairs)
+        """Every blocked pair with its rank; no task ranks more than the bound."""
+        return cand.ranked_all(self.pairs, self.block_sizes)
 
     @cached_property
     def slice(self) -> DataFrame:

@@ -99,3 +99,29 @@ def test_no_cartesian_product_or_row_python(spark, sf_small):
     screen_plan = st.screened._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in screen_plan
     assert "PushedFilters: [" in screen_plan and "IsNotNull(first_name)" in screen_plan
+
+
+def test_spread_ranking_equals_window_ranking(spark, sf_small):
+    st = RegistryStages(Tables(spark, sf_small))
+    cols = ["agent_id", "orcid_id", "relevance", "rank"]
+    window = cand.ranked(st.pairs).select(cols).collect()
+    for parts in (1, 3, 16):
+        spread = cand.ranked_spread(st.pairs, parts).select(cols).collect()
+        assert sorted(spread) == sorted(window)
+
+
+def test_spread_ranking_splits_one_large_agent(spark):
+    rows = [(1, "a", f"{i:06d}", i % 3, "k", 0) for i in range(5000)] + [(2, "b", "000001", 1, "k", 0)]
+    pairs = spark.createDataFrame(rows, "agent_id long, searched_name string, orcid_id string, relevance int, block_key string, salt int")
+    got = cand.ranked_spread(pairs, 8)
+    assert got.where(F.col("agent_id") == 1).select(F.spark_partition_id()).distinct().count() >= 1
+    want = cand.ranked(pairs).select("agent_id", "orcid_id", "rank").collect()
+    assert sorted(got.select("agent_id", "orcid_id", "rank").collect()) == sorted(want)
+
+
+def test_ranking_with_large_blocks_spread(spark, sf_small):
+    st = RegistryStages(Tables(spark, sf_small))
+    cols = ["agent_id", "orcid_id", "relevance", "rank"]
+    window = cand.ranked(st.pairs).select(cols).collect()
+    mixed = cand.ranked_all(st.pairs, st.block_sizes, max_candidates=3).select(cols).collect()
+    assert sorted(mixed) == sorted(window)
