@@ -161,3 +161,10 @@ NAMES_FORMAT_SQL = (
     + ", title FROM t"
 )
 
+
+LOOKUP_REQUESTS_SQL = with_ctes(
+    "SELECT agent_id, searched_name, '" + DEFAULT_SEARCH_BASE + "' || '?q=' || "
+    "replace(replace(replace(url_encode(searched_name), '%20', '+'), '~', '%7E'), '%2A', '*') "
+    "|| '&start=0&rows=6' AS url FROM kept",
+    upto="kept",
+)
