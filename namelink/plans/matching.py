@@ -91,6 +91,12 @@ def target_key_winner(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.key_winner(_stages(spark, data_dir).passed)
 
 
+def link_table_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How this run's link-table rows differ from the existing link table."""
+    st = _stages(spark, data_dir)
+    return rep.link_agreement(rep.key_winner(st.passed), st.tables.target_link)
+
+
 def target_width_check(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine passed matches with text wider than the link table allows.
 
@@ -177,3 +183,17 @@ reach AS (
 SELECT l.agent_id""",
     1,
 )
+
+LINK_TABLE_AGREEMENT_SQL = with_ctes(
+    """SELECT coalesce(w.agent_id, t.agent_id) AS agent_id, coalesce(w.target_name, t.target_name) AS target_name,
+  CASE WHEN t.agent_id IS NULL THEN 'new' WHEN w.agent_id IS NULL THEN 'gone'
+       WHEN w.orcid_id IS NOT DISTINCT FROM t.orcid_id
+        AND CAST(w.match_confidence AS VARCHAR) IS NOT DISTINCT FROM t.match_confidence THEN 'same'
+       ELSE 'changed' END AS status,
+  t.orcid_id AS old_orcid_id, w.orcid_id AS new_orcid_id, t.match_confidence AS old_confidence,
+  CAST(w.match_confidence AS VARCHAR) AS new_confidence
+FROM (SELECT * FROM passed QUALIFY row_number() OVER (PARTITION BY agent_id, target_name
+      ORDER BY match_confidence DESC, orcid_id ASC) = 1) w
+FULL OUTER JOIN target_link t ON w.agent_id = t.agent_id AND w.target_name = t.target_name""",
+    upto="passed",
+)

@@ -95,6 +95,20 @@ def run_lookup_link(tables: Tables, out_dir: str | None = None, threshold: int =
     return LookupRun(out_dir, answers, rows, passed, failed, ledger)
 
 
+def lookup_retry_queue(
+    spark: SparkSession, data_dir: str, base: str = "https://pub.orcid.org/v3.0/expanded-search/", rows: int = 6
+) -> DataFrame:
+    """Kept agents whose counted registry answer failed, with the request to
+    send again: a rate limit or server error (the status as text) or an
+    ``unknown_error``.  Hitless answers are final and are not retried."""
+    t = Tables(spark, data_dir)
+    counted = rsp.status(t.lookup_response.where(F.col("service") == "orcid"))
+    failed = counted.where(~F.col("outcome").isin("ok", "no_candidates")).select("agent_id", "outcome")
+    kept = RegistryStages(t).kept.select("agent_id", "searched_name")
+    url = F.concat(F.lit(base + "?q="), F.url_encode("searched_name"), F.lit(f"&start=0&rows={rows}"))
+    return kept.join(failed, "agent_id").select("agent_id", "searched_name", "outcome", url.alias("url"))
+
+
 def link_lookup_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_lookup_link(Tables(spark, data_dir)).passed
 
@@ -207,8 +221,8 @@ def _with_kept(select: str, extra: dict[str, str]) -> str:
     resp_body = resp[len("WITH "): resp.rindex("\nSELECT 1")]
     base = with_ctes("SELECT 1", upto="kept")
     base_body = base[len("WITH "): base.rindex("\nSELECT 1")]
-    tail = ",\n".join(f"{k} AS ({v})" for k, v in extra.items())
-    return "WITH " + base_body + ",\n" + resp_body + ",\n" + tail + "\n" + select
+    parts = [base_body, resp_body] + [f"{k} AS ({v})" for k, v in extra.items()]
+    return "WITH " + ",\n".join(parts) + "\n" + select
 
 
 LINK_LOOKUP_BATCH_SQL = _with_kept(
@@ -241,3 +255,10 @@ RESPONSES_NESTED_SQL = _resp_ctes(
   CASE WHEN s.outcome <> 'ok' THEN s.outcome END AS error_code
 FROM status s WHERE s.service = 'orcid'"""
 )
+
+LOOKUP_RETRY_QUEUE_SQL = _with_kept(
+    "SELECT k.agent_id, k.searched_name, s.outcome, 'https://pub.orcid.org/v3.0/expanded-search/?q=' || "
+    "replace(replace(replace(url_encode(k.searched_name), '%20', '+'), '~', '%7E'), '%2A', '*') || '&start=0&rows=6' AS url "
+    "FROM kept k JOIN status s ON k.agent_id = s.agent_id WHERE s.service = 'orcid' AND s.outcome NOT IN ('ok', 'no_candidates')",
+    {},
+)
