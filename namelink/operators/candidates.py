@@ -114,14 +114,15 @@ def salted_pairs(
 def blocked_pairs(agents: DataFrame, records: DataFrame, pairs_per_task: int = DEFAULT_PAIRS_PER_TASK) -> DataFrame:
     """All (agent, record) pairs with equal block keys, with ``relevance``.
 
-    Output: ``agent_id, searched_name, orcid_id, relevance, block_key, salt``;
-    each agent's pairs share one (block_key, salt) bucket.
+    Output: ``agent_id, orcid_id, relevance, block_key, salt``; each agent's
+    pairs share one (block_key, salt) bucket.  Rows stay narrow because this
+    is the one table that grows with agents times records.
     """
-    a = agents.withColumnRenamed("tokens", "agent_tokens")
-    r = records.withColumnRenamed("tokens", "record_tokens")
+    a = agents.select("agent_id", "block_key", F.col("tokens").alias("agent_tokens"))
+    r = records.select("orcid_id", "block_key", F.col("tokens").alias("record_tokens"))
     pairs = salted_pairs(a, r, ["block_key"], "agent_id", pairs_per_task)
     relevance = F.size(F.array_intersect("agent_tokens", "record_tokens")).cast("int")
-    return pairs.select("agent_id", "searched_name", "orcid_id", relevance.alias("relevance"), "block_key", "salt")
+    return pairs.select("agent_id", "orcid_id", relevance.alias("relevance"), "block_key", "salt")
 
 
 def _rank_window():

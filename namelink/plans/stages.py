@@ -124,7 +124,8 @@ class RegistryStages:
     @cached_property
     def slice(self) -> DataFrame:
         """Ranked candidates in the service window, with the searched name."""
-        return cand.sliced(self.pairs, self.options.start, self.options.rows)
+        window = cand.sliced(self.pairs, self.options.start, self.options.rows)
+        return window.join(self.agent_keys.select("agent_id", "searched_name"), "agent_id")
 
     # -- scores -------------------------------------------------------------
 
