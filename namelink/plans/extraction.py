@@ -43,6 +43,17 @@ def agents_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return ex.extract(t.agent, t.collector)
 
 
+def agents_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every agent with each of its collector roles (``collector_id``), or once
+    with a NULL role; no filter.  The fan-out the extraction then removes.
+
+    A prolific collector's rows meet one agent row, so the join is linear in
+    its roles; adaptive execution splits such a skewed join partition.
+    """
+    t = Tables(spark, data_dir)
+    return ex.left_join_roles(ex.conform(t.agent), t.collector)
+
+
 def agents_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct agent rows after the left join to collector roles (no filters)."""
     t = Tables(spark, data_dir)
@@ -123,3 +134,8 @@ COLLECTOR_ROLES_PER_AGENT_SQL = (
     "bool_or(a.agent_id IS NOT NULL) AS has_agent "
     "FROM collector c LEFT JOIN (SELECT DISTINCT agent_id FROM agent) a ON a.agent_id = c.agent_id GROUP BY c.agent_id"
 )
+
+AGENTS_LEFT_JOIN_SQL = (
+    "SELECT a.agent_id, a.first_name, a.middle_initial AS middle_name, a.last_name, a.title, c.collector_id "
+    "FROM agent a LEFT JOIN collector c ON a.agent_id = c.agent_id"
+)
