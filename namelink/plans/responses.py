@@ -20,10 +20,6 @@ from namelink.sources.tables import Tables
 STATUS_COLUMNS = ["agent_id", "service", "response_id", "outcome", "hits"]
 
 
-def counted_answers(responses: DataFrame) -> DataFrame:
-    return rsp.status(responses)
-
-
 def responses_latest_attempt(spark: SparkSession, data_dir: str) -> DataFrame:
     return rsp.latest_attempt(Tables(spark, data_dir).lookup_response)
 

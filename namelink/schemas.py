@@ -92,12 +92,6 @@ AGENTS = _schema(
 
 SCREENED = StructType(AGENTS.fields + [StructField("failure_point", StringType(), True)])
 
-CANDIDATES = _schema(
-    ("agent_id", LongType(), False),
-    ("orcid_id", StringType(), False),
-    ("relevance", IntegerType(), False),
-    ("rank", IntegerType(), False),
-)
 
 MATCHES = _schema(
     ("agent_id", LongType(), False),
@@ -110,21 +104,7 @@ MATCHES = _schema(
 
 MATCH_COLUMNS = [f.name for f in MATCHES.fields]
 
-LEDGER = _schema(
-    ("agent_id", LongType(), False),
-    ("name", StringType(), True),
-    ("failure_point", StringType(), True),
-)
 
-# One registry hit as carried inside a parsed search answer.
-REGISTRY_HIT = _schema(
-    ("orcid_id", StringType(), True),
-    ("given_names", StringType(), True),
-    ("family_names", StringType(), True),
-    ("credit_name", StringType(), True),
-    ("other_names", ArrayType(StringType(), True), True),
-    ("email", ArrayType(StringType(), True), True),
-)
 
 # Wire format of a registry search answer body.
 ORCID_BODY = StructType(
