@@ -112,14 +112,22 @@ def read_run(spark: SparkSession, path: str, run_id: str) -> DataFrame:
 
 
 def write_link_table_jdbc(
-    link_rows: DataFrame, url: str, table: str, properties: dict[str, str] | None = None, batch_size: int = 10_000
+    link_rows: DataFrame,
+    url: str,
+    table: str,
+    properties: dict[str, str] | None = None,
+    batch_size: int = 10_000,
+    add_key: bool = True,
 ) -> None:
     """Drop and recreate the link table over JDBC, then insert in batches.
 
     Column types are declared: an integer agent id and five text columns of
-    at most 255 characters; the key (agent_id, target_name) is created by the
-    caller's DDL options where the database supports it.
+    at most 255 characters.  Spark's writer cannot declare a key, so after the
+    load one ``ALTER TABLE`` adds the primary key (agent_id, target_name)
+    over a plain JDBC connection from the driver; rows must already be unique
+    on it (``reports.key_winner``).
     """
+    props = dict(properties or {})
     (
         link_rows.select(*[f.name for f in schemas.TARGET_LINK.fields])
         .write.mode("overwrite")
@@ -133,10 +141,23 @@ def write_link_table_jdbc(
                 "agent_id BIGINT, full_name VARCHAR(255), target_name VARCHAR(255), "
                 "best_match_source_field VARCHAR(255), orcid_id VARCHAR(255), match_confidence VARCHAR(255)"
             ),
-            **(properties or {}),
+            **props,
         )
         .save()
     )
+    if add_key:
+        spark = link_rows.sparkSession
+        jvm = spark.sparkContext._jvm
+        jprops = jvm.java.util.Properties()
+        for k, v in props.items():
+            jprops.setProperty(k, v)
+        conn = jvm.java.sql.DriverManager.getConnection(url, jprops)
+        try:
+            stmt = conn.createStatement()
+            stmt.executeUpdate(f"ALTER TABLE {table} ADD PRIMARY KEY (agent_id, target_name)")
+            stmt.close()
+        finally:
+            conn.close()
 
 
 def write_link_table(link_rows: DataFrame, path: str) -> DataFrame:
