@@ -35,7 +35,7 @@ def _stack(df: DataFrame, stage: str, outcomes: list[str]) -> DataFrame:
 def registry_funnel(
     agent: DataFrame, screened: DataFrame, match_records: DataFrame, threshold: int
 ) -> DataFrame:
-    """Fourteen (stage, outcome, n) rows, zeros included."""
+    """Twelve (stage, outcome, n) rows, zeros included."""
     read = _stack(agent.agg(F.count(F.lit(1)).alias("read")), "extract", ["read"])
     fp = F.col("failure_point")
     screen_aggs = [F.count(F.lit(1)).alias("kept_all")] + [
