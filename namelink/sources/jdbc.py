@@ -61,6 +61,6 @@ def read_partitioned(
 def read_parquet_key_ranges(
     spark: SparkSession, data_dir: str, table: str, key: str = "agent_id", num_partitions: int = 8
 ) -> DataFrame:
-    """The same contract over a Parquet table: declared schema, every row once,
+    """The same guarantees over a Parquet table: declared schema, every row once,
     rows partitioned by ranges of ``key`` (sampled range bounds)."""
     return read_table(spark, data_dir, table).repartitionByRange(num_partitions, key)
