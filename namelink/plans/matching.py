@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from namelink.functions.similarity import with_weighted_ratio
 from namelink.operators import matching as m
 from namelink.operators import reports as rep
-from namelink.plans.sql_common import with_ctes
+from namelink.plans.sql_common import weighted_sql, with_ctes
 from namelink.plans.stages import RegistryStages
 from namelink.session import fresh_dir
 from namelink.sources.tables import Tables
@@ -197,3 +197,18 @@ FROM (SELECT * FROM passed QUALIFY row_number() OVER (PARTITION BY agent_id, tar
 FULL OUTER JOIN target_link t ON w.agent_id = t.agent_id AND w.target_name = t.target_name""",
     upto="passed",
 )
+
+PAIRS_WEIGHTED_RATIO_SQL = weighted_sql(
+    "SELECT DISTINCT searched_name AS a, name AS b FROM pair_rows",
+    "SELECT p.agent_id, p.orcid_id, p.field, w.score FROM pair_rows p JOIN wr_scores w "
+    "ON p.searched_name IS NOT DISTINCT FROM w.a AND p.name IS NOT DISTINCT FROM w.b",
+)
+
+MATCH_TOP_K_SQL = weighted_sql(
+    "SELECT DISTINCT searched_name AS a, name AS b FROM pair_rows",
+    """SELECT agent_id, position::INTEGER AS position, orcid_id, name, score FROM (
+  SELECT p.agent_id, p.orcid_id, p.name, w.score,
+    row_number() OVER (PARTITION BY p.agent_id ORDER BY w.score DESC, p.rank ASC, p.ord ASC) AS position
+  FROM pair_rows p JOIN wr_scores w ON p.searched_name IS NOT DISTINCT FROM w.a AND p.name IS NOT DISTINCT FROM w.b)
+WHERE position <= 3""",
+)

@@ -171,3 +171,87 @@ def with_ctes(select: str, upto: str | None = None, overrides: dict[str, str] |
     body = {**CTES, **(overrides or {})}
     parts = [f"{n} AS ({body[n]})" for n in names]
     return "WITH " + ",\n".join(parts) + "\n" + select
+
+
+def _d(x: str) -> str:
+    return f"CAST({x} AS DOUBLE)"
+
+
+def _ratio_unrounded(x: str, y: str) -> str:
+    n = f"(length({x}) + length({y}))"
+    return (
+        f"(CASE WHEN {n} = 0 THEN {_d('100.0')} ELSE {_d('100.0')} * ({_d('1.0')} - "
+        f"{_d(f'{n} - 2 * ({lcs(x, y)})')} / {_d(n)}) END)"
+    )
+
+
+def _partial(x: str, y: str) -> str:
+    short = f"(CASE WHEN length({x}) <= length({y}) THEN {x} ELSE {y} END)"
+    long = f"(CASE WHEN length({x}) <= length({y}) THEN {y} ELSE {x} END)"
+    m = f"least(length({x}), length({y}))"
+    best = (
+        f"list_max(list_transform(range(1, length({long}) - {m} + 2), "
+        f"lambda wi: {lcs(short, f'substr({long}, wi::INTEGER, {m})')}))"
+    )
+    return (
+        f"(CASE WHEN {m} = 0 THEN {_d('0.0')} ELSE {_d('100.0')} * ({_d('1.0')} - "
+        f"{_d(f'2 * {m} - 2 * {best}')} / {_d(f'2 * {m}')}) END)"
+    )
+
+
+WEIGHTED_CTES = {
+    "wr_prep": (
+        "SELECT a, b, trim(lower(regexp_replace(regexp_replace(a, '[^\\x00-\\x7F]', '', 'g'), '[^A-Za-z0-9_]', ' ', 'g'))) AS pa, "
+        "trim(lower(regexp_replace(regexp_replace(b, '[^\\x00-\\x7F]', '', 'g'), '[^A-Za-z0-9_]', ' ', 'g'))) AS pb FROM wr_pairs"
+    ),
+    "wr_words": (
+        "SELECT *, list_filter(string_split_regex(pa, ' +'), lambda t: t <> '') AS wa, "
+        "list_filter(string_split_regex(pb, ' +'), lambda t: t <> '') AS wb FROM wr_prep"
+    ),
+    "wr_sets": (
+        "SELECT *, array_to_string(list_sort(wa), ' ') AS sort_a, array_to_string(list_sort(wb), ' ') AS sort_b, "
+        "list_distinct(wa) AS sa, list_distinct(wb) AS sb FROM wr_words"
+    ),
+    "wr_strings": (
+        "SELECT *, array_to_string(list_sort(list_filter(sa, lambda t: list_contains(sb, t))), ' ') AS sect, "
+        "array_to_string(list_sort(list_filter(sa, lambda t: NOT list_contains(sb, t))), ' ') AS rest_a, "
+        "array_to_string(list_sort(list_filter(sb, lambda t: NOT list_contains(sa, t))), ' ') AS rest_b FROM wr_sets"
+    ),
+    "wr_flags": (
+        "SELECT *, trim(sect || ' ' || rest_a) AS c_ab, trim(sect || ' ' || rest_b) AS c_ba, "
+        "length(pa) > 0 AND length(pb) > 0 AS usable, "
+        "CASE WHEN least(length(pa), length(pb)) > 0 THEN CAST(greatest(length(pa), length(pb)) AS DOUBLE) / "
+        "CAST(least(length(pa), length(pb)) AS DOUBLE) END AS r FROM wr_strings"
+    ),
+    "wr_parts": (
+        "SELECT a, b, usable, r, "
+        f"CASE WHEN usable THEN {_ratio_unrounded('pa', 'pb')} END AS base, "
+        f"CASE WHEN usable AND r < 1.5 THEN {_ratio_unrounded('sort_a', 'sort_b')} END AS tsort, "
+        f"CASE WHEN usable AND r < 1.5 THEN greatest({_ratio_unrounded('sect', 'c_ab')}, {_ratio_unrounded('sect', 'c_ba')}, "
+        f"{_ratio_unrounded('c_ab', 'c_ba')}) END AS tset, "
+        f"CASE WHEN usable AND r >= 1.5 THEN {_partial('pa', 'pb')} END AS p0, "
+        f"CASE WHEN usable AND r >= 1.5 THEN {_partial('sort_a', 'sort_b')} END AS psort, "
+        f"CASE WHEN usable AND r >= 1.5 THEN greatest({_partial('sect', 'c_ab')}, {_partial('sect', 'c_ba')}, "
+        f"{_partial('c_ab', 'c_ba')}) END AS pset FROM wr_flags"
+    ),
+    "wr_scores": (
+        "SELECT a, b, CASE WHEN NOT usable THEN 0 WHEN r < 1.5 THEN CAST(round_even(greatest(base, "
+        "CAST(0.95 AS DOUBLE) * tsort, CAST(0.95 AS DOUBLE) * tset), 0) AS INTEGER) ELSE CAST(round_even(greatest(base, "
+        "(CASE WHEN r > 8 THEN CAST(0.6 AS DOUBLE) ELSE CAST(0.9 AS DOUBLE) END) * p0, "
+        "(CAST(0.95 AS DOUBLE) * (CASE WHEN r > 8 THEN CAST(0.6 AS DOUBLE) ELSE CAST(0.9 AS DOUBLE) END)) * psort, "
+        "(CAST(0.95 AS DOUBLE) * (CASE WHEN r > 8 THEN CAST(0.6 AS DOUBLE) ELSE CAST(0.9 AS DOUBLE) END)) * pset), 0) "
+        "AS INTEGER) END AS score FROM wr_parts"
+    ),
+}
+
+
+def weighted_sql(pairs_select: str, final_select: str) -> str:
+    """Statement scoring name pairs by the weighted ratio.
+
+    ``pairs_select`` must yield distinct ``a, b`` pairs (CTE ``wr_pairs``);
+    ``final_select`` can join ``wr_scores`` (``a, b, score``).
+    """
+    base = with_ctes("SELECT 1", upto="pair_rows")
+    body = base[len("WITH "): base.rindex("\nSELECT 1")]
+    parts = [body, f"wr_pairs AS ({pairs_select})"] + [f"{k} AS ({v})" for k, v in WEIGHTED_CTES.items()]
+    return "WITH " + ",\n".join(parts) + "\n" + final_select
