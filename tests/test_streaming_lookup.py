@@ -95,3 +95,23 @@ def test_lookup_retries_then_records_failure(spark):
 
     out = list(call([pd.DataFrame({"searched_name": ["Ann Lee"], "url": ["u"]})]))[0]
     assert out["attempt"][0] == 3 and out["http_status"][0] == 200
+
+
+def test_screen_stream_restart_loses_and_repeats_nothing(spark, sf_small):
+    folder = _split_copy(sf_small, "agent", 4, spark)
+    out = tempfile.mkdtemp(prefix="screen-out-")
+    ckpt = os.path.join(out, "ckpt")
+    first = os.path.join(folder, "agent.parquet")
+    held = os.path.join(folder, "held")
+    os.makedirs(held)
+    files = sorted(os.listdir(first))
+    for f in files[1:]:
+        shutil.move(os.path.join(first, f), os.path.join(held, f))
+    jobs.agents_screen_stream(spark, folder, out_dir=out, checkpoint=ckpt)
+    for f in files[1:]:
+        shutil.move(os.path.join(held, f), os.path.join(first, f))
+    final = jobs.agents_screen_stream(spark, folder, out_dir=out, checkpoint=ckpt)
+    from namelink.plans.names import SCREEN_CASCADE_SQL
+
+    assert final.count() == final.select("agent_id").distinct().count()
+    assert diff(final, duck(sf_small), SCREEN_CASCADE_SQL) is None
