@@ -6,7 +6,8 @@ records, and common surnames make that sum skewed, so a block whose pair count
 exceeds ``pairs_per_task`` is salted: its agents are spread over several
 buckets by a hash of ``agent_id`` and its records are copied into each bucket.
 Every pair is still produced exactly once, and each agent's pairs stay inside
-one bucket, so ranking an agent's candidates needs no further shuffle.
+one bucket, so each task can cut an agent's candidates to the service window
+before the ranking shuffle, which then moves at most the window per agent.
 """
 
 from __future__ import annotations
