@@ -43,12 +43,20 @@ INTENDED = LinkOptions(role_only=True, unicode=True, team_mode="token", institut
 class RegistryStages:
     """Lazily built stages of the registry linking job over one set of tables."""
 
-    def __init__(self, tables: Tables, options: LinkOptions = LinkOptions()):
+    def __init__(self, tables: Tables, options: LinkOptions = LinkOptions(), work_dir: str | None = None):
         self.tables = tables
         self.options = options
+        self._work_dir = work_dir
+
+    @property
+    def work_dir(self) -> str:
+        """One folder per run for the stage copies, made on first use."""
+        if self._work_dir is None:
+            self._work_dir = fresh_dir(self.tables.spark, "stages")
+        return self._work_dir
 
     def _saved(self, df: DataFrame, name: str) -> DataFrame:
-        return save_stage(df, fresh_dir(self.tables.spark, name))
+        return save_stage(df, f"{self.work_dir}/{name}")
 
     # -- agents -------------------------------------------------------------
 
