@@ -81,7 +81,7 @@ def run_registry_link(tables: Tables, options: LinkOptions = LinkOptions(), out_
     """
     spark = tables.spark
     out_dir = out_dir or fresh_dir(spark, "registry_link")
-    st = save_stages(RegistryStages(tables, options), out_dir)
+    st = save_stages(RegistryStages(tables, options, work_dir=out_dir), out_dir)
     screened_named = scr.with_search_string(st.screened)
     ledger = led.registry_ledger(screened_named, st.match_records, options.threshold)
     funnel = led.registry_funnel(tables.agent, st.screened, st.match_records, options.threshold)
@@ -115,7 +115,8 @@ def run_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match rows computed from saved stage copies, read back from storage."""
-    st = save_stages(RegistryStages(Tables(spark, data_dir)), fresh_dir(spark, "stages"))
+    path = fresh_dir(spark, "stages")
+    st = save_stages(RegistryStages(Tables(spark, data_dir), work_dir=path), path)
     return st.match_records
 
 
@@ -201,7 +202,7 @@ def resume_link(tables: Tables, link_table: DataFrame, out_dir: str) -> tuple[Da
     agents that ended in the ledger are processed again with the same result.
     """
     done = link_table.select("agent_id").distinct()
-    st = RegistryStages(tables)
+    st = RegistryStages(tables, work_dir=out_dir)
     st.extracted = st.extracted.join(done, "agent_id", "left_anti")
     st = save_stages(st, out_dir)
     appended = sinks.save_stage(rep.as_link_rows(rep.key_winner(st.passed)), f"{out_dir}/appended")
