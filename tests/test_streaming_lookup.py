@@ -115,3 +115,20 @@ def test_screen_stream_restart_loses_and_repeats_nothing(spark, sf_small):
 
     assert final.count() == final.select("agent_id").distinct().count()
     assert diff(final, duck(sf_small), SCREEN_CASCADE_SQL) is None
+
+
+def test_status_windows_restart_counts_every_answer_once(spark, sf_small):
+    folder = _split_copy(sf_small, "lookup_response", 3, spark)
+    out = tempfile.mkdtemp(prefix="status-out-")
+    ckpt = os.path.join(out, "ckpt")
+    first = os.path.join(folder, "lookup_response.parquet")
+    held = os.path.join(folder, "held")
+    os.makedirs(held)
+    files = sorted(os.listdir(first))
+    for f in files[1:]:
+        shutil.move(os.path.join(first, f), os.path.join(held, f))
+    jobs.lookup_status_windows(spark, folder, out_dir=out, checkpoint=ckpt)
+    for f in files[1:]:
+        shutil.move(os.path.join(held, f), os.path.join(first, f))
+    final = jobs.lookup_status_windows(spark, folder, out_dir=out, checkpoint=ckpt)
+    assert diff(final, duck(sf_small), jobs.LOOKUP_STATUS_WINDOWS_SQL) is None
