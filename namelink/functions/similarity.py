@@ -98,15 +98,20 @@ def _lcs_many_udf():
     return lcs_lengths
 
 
-def _best_window_udf():
-    best_window = _make_best_window_lcs()
+def _pairs_udf(kernel_factory):
+    kernel = kernel_factory()
 
-    @pandas_udf(IntegerType())
-    def best_window_lcs(a: pd.Series, b: pd.Series) -> pd.Series:
-        out = [None if x is None or y is None else best_window(x, y) for x, y in zip(a, b)]
-        return pd.Series(out, dtype="Int32")
+    @pandas_udf(ArrayType(IntegerType()))
+    def per_pair(xs: pd.Series, ys: pd.Series) -> pd.Series:
+        out = []
+        for a, b in zip(xs, ys):
+            if a is None or b is None:
+                out.append(None)
+            else:
+                out.append([None if x is None or y is None else kernel(x, y) for x, y in zip(a, b)])
+        return pd.Series(out, dtype=object)
 
-    return best_window_lcs
+    return per_pair
 
 
 _UDFS: dict = {}
@@ -128,9 +133,15 @@ def lcs_lengths(a: Column, names: Column) -> Column:
     return _udf("lcs_many", _lcs_many_udf)(a, names)
 
 
-def best_window_lcs(a: Column, b: Column) -> Column:
-    """Best LCS of the shorter string against equal-length windows of the longer."""
-    return _udf("best_window", _best_window_udf)(a, b)
+def lcs_pairs(xs: Column, ys: Column) -> Column:
+    """LCS length of each pair ``(xs[i], ys[i])`` of two string arrays, in one
+    kernel call per row."""
+    return _udf("lcs_pairs", lambda: _pairs_udf(_make_lcs))(xs, ys)
+
+
+def best_window_pairs(xs: Column, ys: Column) -> Column:
+    """Best-window LCS of each pair ``(xs[i], ys[i])``, in one kernel call per row."""
+    return _udf("best_window_pairs", lambda: _pairs_udf(_make_best_window_lcs))(xs, ys)
 
 
 def ratio_from_lcs(len_a: Column, len_b: Column, lcs: Column) -> Column:
@@ -180,18 +191,6 @@ def _join(words: Column) -> Column:
     return F.array_join(words, " ")
 
 
-def _partial(a: Column, b: Column) -> Column:
-    """Best unrounded ratio of the shorter string against windows of the longer.
-
-    An empty side scores 0, as a comparison with an empty string does.
-    """
-    m = F.least(F.length(a), F.length(b))
-    best = best_window_lcs(a, b)
-    return F.when(m == 0, F.lit(0.0)).otherwise(
-        F.lit(100.0) * (F.lit(1.0) - (F.lit(2) * m - F.lit(2) * best).cast("double") / (F.lit(2) * m).cast("double"))
-    )
-
-
 def with_weighted_ratio(df: DataFrame, a: str, b: str, out: str = "score") -> DataFrame:
     """Add ``out``: the two names scored 0 to 100, tolerant of case, word
     order and partial overlap.
@@ -227,24 +226,47 @@ def with_weighted_ratio(df: DataFrame, a: str, b: str, out: str = "score") -> Da
         }
     )
 
-    def ratio_if(cond, x, y):
-        x, y = F.when(c(cond), c(x)), F.when(c(cond), c(y))
-        return ratio_from_lcs(F.length(x), F.length(y), lcs_length(x, y))
+    names = ["_pa", "_sort_a", "_sect", "_sect", "_c_ab"]
+    others = ["_pb", "_sort_b", "_c_ab", "_c_ba", "_c_ba"]
+    xs = F.array(*[c(x) for x in names])
+    ys = F.array(*[c(y) for y in others])
+    # One kernel call per row for every plain LCS the row needs (all five
+    # when the lengths are close, the base pair only otherwise), and one for
+    # the best-window LCS of the five pairs when they are not.
+    t = t.withColumns(
+        {
+            "_L": lcs_pairs(
+                F.when(c("_full"), xs).when(c("_part"), F.array(c("_pa"))),
+                F.when(c("_full"), ys).when(c("_part"), F.array(c("_pb"))),
+            ),
+            "_W": best_window_pairs(F.when(c("_part"), xs), F.when(c("_part"), ys)),
+        }
+    )
+
+    def ratio_at(i):
+        x, y = c(names[i]), c(others[i])
+        return ratio_from_lcs(F.length(x), F.length(y), c("_L")[i])
 
-    def partial_if(cond, x, y):
-        return _partial(F.when(c(cond), c(x)), F.when(c(cond), c(y)))
+    def partial_at(i):
+        x, y = c(names[i]), c(others[i])
+        m = F.least(F.length(x), F.length(y))
+        best = c("_W")[i]
+        return F.when(m == 0, F.lit(0.0)).otherwise(
+            F.lit(100.0) * (F.lit(1.0) - (F.lit(2) * m - F.lit(2) * best).cast("double") / (F.lit(2) * m).cast("double"))
+        )
 
+    full, part = c("_full"), c("_part")
     parts = {
-        "_base": ratio_if("_usable", "_pa", "_pb"),
-        "_tsort": ratio_if("_full", "_sort_a", "_sort_b"),
-        "_t1": ratio_if("_full", "_sect", "_c_ab"),
-        "_t2": ratio_if("_full", "_sect", "_c_ba"),
-        "_t3": ratio_if("_full", "_c_ab", "_c_ba"),
-        "_p0": partial_if("_part", "_pa", "_pb"),
-        "_psort": partial_if("_part", "_sort_a", "_sort_b"),
-        "_p1": partial_if("_part", "_sect", "_c_ab"),
-        "_p2": partial_if("_part", "_sect", "_c_ba"),
-        "_p3": partial_if("_part", "_c_ab", "_c_ba"),
+        "_base": F.when(c("_usable"), ratio_at(0)),
+        "_tsort": F.when(full, ratio_at(1)),
+        "_t1": F.when(full, ratio_at(2)),
+        "_t2": F.when(full, ratio_at(3)),
+        "_t3": F.when(full, ratio_at(4)),
+        "_p0": F.when(part, partial_at(0)),
+        "_psort": F.when(part, partial_at(1)),
+        "_p1": F.when(part, partial_at(2)),
+        "_p2": F.when(part, partial_at(3)),
+        "_p3": F.when(part, partial_at(4)),
     }
     t = t.withColumns(parts)
     p = F.when(c("_r") > 8, F.lit(0.6)).otherwise(F.lit(0.9))
