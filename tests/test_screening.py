@@ -121,3 +121,22 @@ def test_format_and_ampersand(spark):
     assert twice == f
     amp = scr.spell_ampersand(df.withColumn("first_name", F.lit("A & B&C")))
     assert amp.first().first_name == "A and BandC"
+
+
+def test_deep_pages_equal_sorted_slices(spark, sf_small):
+    from namelink.sources.tables import Tables
+
+    t = Tables(spark, sf_small)
+    agents = ex.extract(t.agent, t.collector)
+    ids = sorted(r.agent_id for r in agents.select("agent_id").collect())
+    old = ex.DIRECT_PAGE_LIMIT
+    try:
+        ex.DIRECT_PAGE_LIMIT = 0
+        pages = []
+        for offset in range(0, len(ids) + 50, 50):
+            got = [r.agent_id for r in ex.page(agents, offset, 50, partitions=7).collect()]
+            assert sorted(got) == ids[offset : offset + 50]
+            pages.extend(got)
+        assert sorted(pages) == ids
+    finally:
+        ex.DIRECT_PAGE_LIMIT = old
