@@ -125,3 +125,16 @@ def test_ranking_with_large_blocks_spread(spark, sf_small):
     window = cand.ranked(st.pairs).select(cols).collect()
     mixed = cand.ranked_all(st.pairs, st.block_sizes, max_candidates=3).select(cols).collect()
     assert sorted(mixed) == sorted(window)
+
+
+def test_id_check_quarantines_exactly_the_invalid_ids(spark, sf_small):
+    import os
+    import tempfile
+
+    from namelink.plans.registry import registry_id_check
+
+    path = os.path.join(tempfile.mkdtemp(), "quarantine")
+    checked = registry_id_check(spark, sf_small, quarantine_dir=path)
+    invalid = {r.orcid_id for r in checked.where(~F.col("valid")).collect()}
+    assert invalid == {r.orcid_id for r in spark.read.parquet(path).collect()}
+    assert checked.count() == checked.select("orcid_id").distinct().count()
