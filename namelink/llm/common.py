@@ -8,7 +8,7 @@ from itertools import count
 from pathlib import Path
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -32,10 +32,12 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back.
 
     Later steps then start from files that outlive any executor, and nothing
-    above is computed twice.
+    above is computed twice.  Spark deletes shuffle files once its driver has
+    collected the plans that made them, so the driver is asked to do that here.
     """
     path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -96,3 +98,8 @@ def sums_before(counts: DataFrame, group: list[str], key: str, value: str) -> Da
     rows = counts.withColumn("_block", block).withColumn("_inner", F.coalesce(F.sum(value).over(inner), F.lit(0))).alias("l")
     same = [F.col(f"l.{c}").eqNullSafe(F.col(f"r.{c}")) for c in [*group, "_block"]]
     return rows.join(blocks, same).select("l.*", (F.col("_inner") + F.col("_start")).alias("before")).drop("_block", "_inner")
+
+
+def held_out(parts: int) -> Column:
+    """Whether a document is kept from training: its id's checksum is divisible by ``parts``."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == 0, F.lit(True))

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namelink.llm import packing, sharding, source_mix, token_files
+from namelink.llm import ann, class_lm, packing, pivot_dups, repeats, sharding, simhash_dups, source_mix, token_files, toxicity
+from namelink.llm.common import held_out
 from namelink.llm.wordpieces import default_tokenizer
 from namelink.session import apply_job_conf, fresh_dir, table_path
 
@@ -18,6 +19,12 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return apply_job_conf(spark).read.parquet(table_path(data_dir, name))
 
 
+def search_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors for every twentieth one."""
+    vectors = table(spark, data_dir, "embeddings")
+    return ann.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of the sources takes from each document."""
     shares = source_mix.word_shares(table(spark, data_dir, "documents"))
@@ -45,3 +52,43 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
         F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def link_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate vectors: links, group and whether a vector stands for its group."""
+    found = pivot_dups.near_duplicates(table(spark, data_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def link_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate documents by SimHash, with fingerprints in hexadecimal digits."""
+    found = simhash_dups.near_duplicates(table(spark, data_dir, "documents"))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the labelled ones is kept from training."""
+    docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    kept = held_out(5)
+    net = toxicity.fit(docs, labels.where(~kept))
+    rows = toxicity.scored(docs, net, ["doc_id"])
+    return rows.select(
+        "doc_id", kept.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document; a tenth of them is kept from training."""
+    docs = table(spark, data_dir, "documents")
+    kept = held_out(10)
+    return class_lm.scored(docs, docs.where(~kept)).withColumn("held_out", kept)
+
+
+def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 200 bytes that occur twice."""
+    rows = repeats.without_repeats(table(spark, data_dir, "documents").select("doc_id", "text"))
+    n_removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["begin"])
+    return rows.select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), n_removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
