@@ -79,8 +79,8 @@ def words_at(data: np.ndarray) -> np.ndarray:
     return word[: len(data)]
 
 
-def sorted_suffixes(word: np.ndarray, depth: int) -> np.ndarray:
-    """Places in the order of their first ``depth`` bytes or more.
+def sorted_suffixes(word: np.ndarray) -> np.ndarray:
+    """Places in the order of the bytes from each one to the end.
 
     Larsson-Sadakane refinement: places stand in groups that agree in their first
     ``h`` bytes; the rank ``h`` places on splits every group of more than one and
@@ -95,7 +95,7 @@ def sorted_suffixes(word: np.ndarray, depth: int) -> np.ndarray:
         size = np.diff(start, append=n)
         rank[order] = np.repeat(start, size) + 1  # 0 stands for places behind the end
         open_ = np.nonzero(np.repeat(size, size) > 1)[0]
-        if h >= depth or not len(open_):
+        if not len(open_):
             return order
         places = order[open_]
         key = rank[places] * (n + 1) + rank[np.minimum(places + h, n)]
@@ -171,7 +171,7 @@ def repeated_starts(data: list[bytes], count: np.ndarray, tile: np.ndarray, wind
     if (tile == tile[0]).all():
         is_start = np.zeros(len(raw), bool)
         is_start[starts] = True
-        order = sorted_suffixes(word, window)
+        order = sorted_suffixes(word)
         order = order[is_start[order]]
         before = np.full(len(raw) + 1, -1)
         before[order[1:]] = order[:-1]
@@ -181,7 +181,7 @@ def repeated_starts(data: list[bytes], count: np.ndarray, tile: np.ndarray, wind
         side = np.repeat(tile == tile[0], count)
         own = np.zeros(len(raw), bool)
         own[starts[side]] = True
-        order = sorted_suffixes(word, window)
+        order = sorted_suffixes(word)
         for places in found_in(word, order[own[order]], starts[~side], window):
             repeated[places] = True
     return repeated, first
