@@ -88,22 +88,19 @@ def sorted_suffixes(word: np.ndarray) -> np.ndarray:
     """
     n = len(word)
     order = np.argsort(word, kind="stable")
-    new = np.diff(word[order], prepend=~word[order[:1]]) != 0
-    rank, h = np.zeros(n + 1, np.int64), 8
-    while True:
-        start = np.nonzero(new)[0]
-        size = np.diff(start, append=n)
-        rank[order] = np.repeat(start, size) + 1  # 0 stands for places behind the end
-        open_ = np.nonzero(np.repeat(size, size) > 1)[0]
-        if not len(open_):
-            return order
-        places = order[open_]
-        key = rank[places] * (n + 1) + rank[np.minimum(places + h, n)]
+    key, rank, h = word[order], np.zeros(n + 1, np.int64), 8
+    slot = np.arange(n)  # places in ``order`` that are not settled
+    while len(slot):
+        new = np.ones(len(slot), bool)
+        new[1:] = key[1:] != key[:-1]
+        rank[order[slot]] = np.maximum.accumulate(np.where(new, slot, 0)) + 1  # 0 stands for places behind the end
+        slot = slot[~(new & np.append(new[1:], True))]
+        place = order[slot]
+        key = rank[place] * (n + 1) + rank[np.minimum(place + h, n)]
         by_key = np.argsort(key, kind="stable")
-        order[open_] = places[by_key]
-        key = key[by_key]
-        new[open_] = np.diff(key, prepend=-1) != 0
+        order[slot], key = place[by_key], key[by_key]
         h *= 2
+    return order
 
 
 def common_prefixes(word: np.ndarray, place: np.ndarray, before: np.ndarray, first: np.ndarray, count: np.ndarray, most: int) -> np.ndarray:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from functools import cache
 
 import numpy as np
@@ -13,6 +14,10 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+# The tokenizer's own split of printable ASCII words without apostrophes.
+PARTS = re.compile(r"[a-z]+|[0-9]|[^a-z0-9]+")
+
+
 class WordEncoder:
     """Encode texts with a tokenizer that never joins characters across white space.
 
@@ -26,19 +31,24 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.merges = self.tokenizer.model.tokenize
         self.max_words = max_words
         self.words: dict[bytes, bytes] = {}
 
+    def word(self, word: str) -> list[int]:
+        """Ids of one word; plain ones go straight to the vocabulary's merges, which is faster."""
+        if word.isascii() and word.isprintable() and "'" not in word and "<|" not in word:
+            return [t.id for part in PARTS.findall(word.lower()) for t in self.merges(part)]
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
+
     def encode(self, text: str | None, end: int) -> np.ndarray:
         """Ids of ``text`` (null: empty) followed by ``end``, as little-endian unsigned 32-bit integers."""
         parts = (text or "").encode().split()
         known = self.words
         if len(known) > self.max_words:
             known.clear()
-        new = [w for w in set(parts) if w not in known]
-        if new:
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            known.update((w, np.asarray(e.ids, "<u4").tobytes()) for w, e in zip(new, found, strict=True))
+        for word in set(parts).difference(known):
+            known[word] = np.array(self.word(word.decode()), "<u4").tobytes()
         return np.frombuffer(b"".join([*map(known.__getitem__, parts), np.uint32(end).tobytes()]), "<u4")
 
 
