@@ -33,7 +33,7 @@ def strip_whitespace(c: Column) -> Column:
 
 def format_name(c: Column) -> Column:
     """Strip spaces and quotes at the ends, collapse whitespace runs, capitalise words."""
-    ends = F.regexp_replace(c, "^[ '\"]+|[ '\"]+$", "")
+    ends = F.regexp_replace(c, r"""^[ '"]+|[ '"]+\z""", "")
     collapsed = F.regexp_replace(ends, r"(?U)\s+", " ")
     return F.initcap(F.regexp_replace(collapsed, "^ | $", ""))
 

@@ -77,7 +77,8 @@ def _lcs_udf():
         out = [None if x is None or y is None else lcs(x, y) for x, y in zip(a, b)]
         return pd.Series(out, dtype="Int32")
 
-    return lcs_length
+    # Spark would otherwise copy the call into every filter on its result.
+    return lcs_length.asNondeterministic()
 
 
 def _lcs_many_udf():

@@ -1,13 +1,13 @@
 """Candidate search as a blocked equi-join between agents and registry records.
 
 Agents and records meet only when they share a surname block key (the last
-folded word of the surname).  Cost is the sum over blocks of agents times
-records, and common surnames make that sum skewed, so a block whose pair count
-exceeds ``pairs_per_task`` is salted: its agents are spread over several
-buckets by a hash of ``agent_id`` and its records are copied into each bucket.
-Every pair is still produced exactly once, and each agent's pairs stay inside
-one bucket, so each task can cut an agent's candidates to the service window
-before the ranking shuffle, which then moves at most the window per agent.
+folded word of the surname).  Common surnames make blocks large: a block with
+more than ``pairs_per_task`` pairs is cut on both sides, and every part of its
+agents meets every part of its records, so a task joins a part of the block.
+
+An agent's best few candidates need no list of all pairs.  Records that share
+the same words with the agents of their block rank alike but for their id, so
+only the lowest ids of each such group can be among the best (``sliced``).
 """
 
 from __future__ import annotations
@@ -19,11 +19,6 @@ from namelink.functions.names import block_key, tokens
 
 # Pairs one join task should produce at most before a block is salted.
 DEFAULT_PAIRS_PER_TASK = 2_000_000
-# Largest small key table (hot or over-budget blocks) that is broadcast; a
-# larger one is joined with a shuffle instead.
-MAX_BROADCAST_KEYS = 500_000
-# Default pair budget per block for the capped candidate join.
-DEFAULT_BLOCK_CAP = 1_000_000
 
 
 def agent_keys(kept_agents: DataFrame) -> DataFrame:
@@ -63,171 +58,117 @@ def block_sizes(agents: DataFrame, records: DataFrame) -> DataFrame:
     return a.join(r, "block_key").withColumn("pairs", F.col("agents") * F.col("records"))
 
 
-def join_small_keys(df: DataFrame, keys: DataFrame, how: str, max_broadcast: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """Join ``df`` to a key table whose size is checked first.
-
-    A table of at most ``max_broadcast`` rows is broadcast, so the large side
-    is not shuffled and its hot keys stay spread over the map tasks; a larger
-    one falls back to a shuffle join.
-    """
-    n = keys.count()
-    if n == 0 and how == "left_anti":
-        return df
-    small = F.broadcast(keys) if n <= max_broadcast else keys
-    return df.join(small, "block_key", how)
-
-
 def salted_pairs(
     left: DataFrame,
     right: DataFrame,
     keys: list[str],
-    spread: str,
+    spread: tuple[str, str],
     pairs_per_task: int = DEFAULT_PAIRS_PER_TASK,
-    max_broadcast: int = MAX_BROADCAST_KEYS,
 ) -> DataFrame:
-    """Equi-join ``left`` and ``right`` on ``keys``, salting hot keys.
-
-    A key whose pair count exceeds ``pairs_per_task`` gets
-    ``ceil(pairs / pairs_per_task)`` buckets (at most one per left row): left
-    rows are spread over them by a hash of ``spread`` and right rows are copied
-    into each.  Every pair is produced once.  The hot-key table is small (its
-    pairs add up to at most the output); its row count is checked first, it
-    is broadcast only up to ``max_broadcast`` rows and joined with a shuffle
-    beyond that, and it is skipped when empty.  Adds column ``salt``.
+    """Equi-join ``left`` and ``right`` on ``keys``, cutting hot keys on both sides.
+
+    The rows of a hot key are dealt by a hash of ``spread`` into parts, as many
+    on each side as make both sides' parts about equally large.  A row is copied
+    once for each part of the other side, so copies grow with the square root of
+    the key's pairs over ``pairs_per_task``.  Every pair is produced once.
     """
-    sizes = (
-        left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nl"))
-        .join(right.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nr")), keys)
-        .withColumn("_pairs", F.col("_nl") * F.col("_nr"))
+    sizes = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nl")).join(
+        right.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nr")), keys
     )
-    salts = F.least(F.col("_nl"), F.ceil(F.col("_pairs") / F.lit(pairs_per_task))).cast("int")
-    hot = sizes.where(F.col("_pairs") > pairs_per_task).select(*keys, salts.alias("_salts"))
-    n_hot = hot.count()
-    if n_hot == 0:
-        return left.withColumn("salt", F.lit(0)).join(right.withColumn("salt", F.lit(0)), [*keys, "salt"])
-    small = F.broadcast(hot) if n_hot <= max_broadcast else hot
-    n = F.coalesce(F.col("_salts"), F.lit(1))
-    lt = left.join(small, keys, "left").withColumn("salt", F.pmod(F.xxhash64(spread), n).cast("int")).drop("_salts")
-    rt = right.join(small, keys, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), n - 1))).drop("_salts")
-    return lt.join(rt, [*keys, "salt"])
+    tasks = F.ceil(F.col("_nl") * F.col("_nr") / F.lit(pairs_per_task))
+    parts = F.least(F.col("_nl"), F.ceil(F.sqrt(tasks * F.col("_nl") / F.col("_nr"))))
+    hot = sizes.where(tasks > 1).withColumn("_ln", parts.cast("int"))
+    hot = hot.withColumn("_rn", F.least(F.col("_nr"), F.ceil(tasks / F.col("_ln"))).cast("int")).select(*keys, "_ln", "_rn")
+
+    def dealt(df: DataFrame, own: str, other: str, by: str) -> DataFrame:
+        df = df.join(hot, keys, "left")
+        part = F.pmod(F.xxhash64(by), F.coalesce(own, F.lit(1))).cast("int")
+        copies = F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1)
+        names = ["_lpart", "_rpart"] if own == "_ln" else ["_rpart", "_lpart"]
+        return df.withColumn(names[0], part).withColumn(names[1], F.explode(copies)).drop("_ln", "_rn")
+
+    both = [*keys, "_lpart", "_rpart"]
+    return dealt(left, "_ln", "_rn", spread[0]).join(dealt(right, "_rn", "_ln", spread[1]), both).drop("_lpart", "_rpart")
 
 
 def blocked_pairs(agents: DataFrame, records: DataFrame, pairs_per_task: int = DEFAULT_PAIRS_PER_TASK) -> DataFrame:
     """All (agent, record) pairs with equal block keys, with ``relevance``.
 
-    Output: ``agent_id, orcid_id, relevance, block_key, salt``; each agent's
-    pairs share one (block_key, salt) bucket.  Rows stay narrow because this
-    is the one table that grows with agents times records.
+    Output: ``agent_id, orcid_id, relevance, block_key``.  Rows stay narrow
+    because this is the one table that grows with agents times records.
     """
     a = agents.select("agent_id", "block_key", F.col("tokens").alias("agent_tokens"))
     r = records.select("orcid_id", "block_key", F.col("tokens").alias("record_tokens"))
-    pairs = salted_pairs(a, r, ["block_key"], "agent_id", pairs_per_task)
+    pairs = salted_pairs(a, r, ["block_key"], ("agent_id", "orcid_id"), pairs_per_task)
     relevance = F.size(F.array_intersect("agent_tokens", "record_tokens")).cast("int")
-    return pairs.select("agent_id", "orcid_id", relevance.alias("relevance"), "block_key", "salt")
-
-
-def _rank_window():
-    # Ranking sorts on a numeric key first.  When only a window of ranks is
-    # kept, each task first cuts its own rows to that window, so the shuffle
-    # by agent moves at most the window per agent and task.
-    return Window.partitionBy("agent_id").orderBy(
-        F.col("relevance").desc(), F.col("orcid_id").asc()
-    )
+    return pairs.select("agent_id", "orcid_id", relevance.alias("relevance"), "block_key")
 
 
 def ranked(pairs: DataFrame) -> DataFrame:
-    """Rank each agent's candidates 1, 2, ... by relevance, then registry id."""
-    return pairs.withColumn("rank", F.row_number().over(_rank_window()).cast("int"))
-
-
-def ranked_spread(pairs: DataFrame, partitions: int | None = None) -> DataFrame:
-    """The ranks of ``ranked``, without putting any agent's pairs in one task.
+    """Rank each agent's candidates 1, 2, ... by relevance, then registry id.
 
-    All pairs are range-partitioned on (agent, relevance descending, id) and
-    sorted inside each range, so an agent with millions of candidates spans
-    several ranges.  A rank is then the row's position in its range, plus the
-    agent's rows in the ranges before it; those counts come from a small
-    table with one row per (range, agent), and the per-agent sum runs over at
-    most ``partitions`` rows.  Used when every rank is kept; a window cut to
-    the first ranks already bounds each task by the cut.
+    The window sorts one agent's candidates at a time and spills to disk.
     """
-    spark = pairs.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col("agent_id").asc(), F.col("relevance").desc(), F.col("orcid_id").asc()]
-    spread = (
-        pairs.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id())
-    )
-    before = Window.partitionBy("agent_id").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    per_range = (
-        spread.groupBy("_part", "agent_id")
-        .agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
-        .withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-        .select("_part", "agent_id", "_first", "_before")
-    )
-    rank = (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("int")
-    return spread.join(per_range, ["_part", "agent_id"]).withColumn("rank", rank).drop("_part", "_pos", "_first", "_before")
-
-
-# Most candidates one agent's ranking window may sort in a single task.
-DEFAULT_MAX_CANDIDATES = 1_000_000
-
-
-def ranked_all(pairs: DataFrame, sizes: DataFrame, max_candidates: int = DEFAULT_MAX_CANDIDATES) -> DataFrame:
-    """Every pair with its rank, each agent's ranking bounded per task.
-
-    An agent's candidates are the records of its block.  Blocks with at most
-    ``max_candidates`` records are ranked with an ordinary window; the few
-    larger ones (found from the block sizes, their count checked before the
-    key list is broadcast) go through ``ranked_spread``.
-    """
-    big = sizes.where(F.col("records") > max_candidates).select("block_key")
-    if big.limit(1).count() == 0:
-        return ranked(pairs)
-    small_pairs = join_small_keys(pairs, big, "left_anti")
-    big_pairs = join_small_keys(pairs, big, "left_semi")
-    return ranked(small_pairs).unionByName(ranked_spread(big_pairs))
+    best_first = Window.partitionBy("agent_id").orderBy(F.col("relevance").desc(), F.col("orcid_id").asc())
+    return pairs.withColumn("rank", F.row_number().over(best_first).cast("int"))
 
 
-def sliced(pairs: DataFrame, start: int = 0, rows: int = 6) -> DataFrame:
+def sliced(
+    agents: DataFrame, records: DataFrame, start: int = 0, rows: int = 6, pairs_per_task: int = DEFAULT_PAIRS_PER_TASK
+) -> DataFrame:
     """Ranks ``start + 1`` to ``start + rows`` of each agent, as a search
     service's start and rows parameters return them.
 
-    The upper bound lets Spark cut each bucket to its top ranks while sorting.
+    Records count by the words that any agent of their block has.  Of records
+    with equal words only the lowest ids can rank; of these groups, only the
+    first by relevance and lowest id.  Agents with equal words are ranked once.
     """
     if start < 0 or rows < 1:
         raise ValueError("start must be >= 0 and rows >= 1")
-    out = ranked(pairs).where(F.col("rank") <= start + rows)
-    return out.where(F.col("rank") > start) if start > 0 else out
+    most = start + rows
+    agents = agents.select("agent_id", "block_key", F.array_sort("tokens").alias("words"))
+    sets = agents.select("block_key", "words").distinct()
+    used = sets.select("block_key", F.explode("words").alias("word")).distinct()
+    shared = (
+        records.select("orcid_id", "block_key", F.explode("tokens").alias("word"))
+        .join(used, ["block_key", "word"])
+        .groupBy("orcid_id")
+        .agg(F.array_sort(F.collect_list("word")).alias("known"))
+    )
+    known = F.coalesce("known", F.array().cast("array<string>"))
+    records = records.select("orcid_id", "block_key").join(shared, "orcid_id", "left").withColumn("known", known)
+    lowest = Window.partitionBy("block_key", "known").orderBy("orcid_id")
+    groups = (
+        records.withColumn("_n", F.row_number().over(lowest))
+        .where(F.col("_n") <= most)
+        .groupBy("block_key", "known")
+        .agg(F.array_sort(F.collect_list("orcid_id")).alias("ids"))
+    )
+    pairs = salted_pairs(sets, groups, ["block_key"], ("words", "known"), pairs_per_task)
+    pairs = pairs.withColumn("relevance", F.size(F.array_intersect("words", "known")).cast("int"))
+    first_groups = Window.partitionBy("block_key", "words").orderBy(F.col("relevance").desc(), F.col("ids")[0])
+    first_ids = Window.partitionBy("block_key", "words").orderBy(F.col("relevance").desc(), "orcid_id")
+    top = (
+        pairs.withColumn("_n", F.row_number().over(first_groups))
+        .where(F.col("_n") <= most)
+        .select("block_key", "words", "relevance", F.explode("ids").alias("orcid_id"))
+        .withColumn("rank", F.row_number().over(first_ids).cast("int"))
+        .where((F.col("rank") > start) & (F.col("rank") <= most))
+    )
+    return agents.join(top, ["block_key", "words"]).select("agent_id", "orcid_id", "relevance", "rank")
 
 
 def candidate_columns(df: DataFrame) -> DataFrame:
     return df.select("agent_id", "orcid_id", "relevance", "rank")
 
 
-def capped_pairs(
-    agents: DataFrame, records: DataFrame, cap: int = DEFAULT_BLOCK_CAP, pairs_per_task: int = DEFAULT_PAIRS_PER_TASK
-):
-    """Pairs from blocks of at most ``cap`` pairs, and the blocks left out.
+def block_counts(agents: DataFrame, records: DataFrame) -> DataFrame:
+    """Agents and records of every block key on either side.
 
-    Returns ``(pairs, dropped)``; ``dropped`` has ``block_key, agents,
-    records, pairs``.  Over-budget blocks are few (their pair counts add up to
-    at most the total), so they are removed with a size-checked anti-join.
+    Ids are unique on both sides, so a plain count is exact and needs no sketch.
     """
-    sizes = block_sizes(agents, records)
-    dropped = sizes.where(F.col("pairs") > cap)
-    keys = dropped.select("block_key")
-    a = join_small_keys(agents, keys, "left_anti")
-    r = join_small_keys(records, keys, "left_anti")
-    return blocked_pairs(a, r, pairs_per_task), dropped
-
-
-def approx_block_counts(agents: DataFrame, records: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct agents and records per block key (HyperLogLog++)."""
-    a = agents.groupBy("block_key").agg(F.approx_count_distinct("agent_id", rsd).cast("double").alias("agents_est"))
-    r = records.groupBy("block_key").agg(F.approx_count_distinct("orcid_id", rsd).cast("double").alias("records_est"))
+    a = agents.groupBy("block_key").agg(F.count("agent_id").cast("double").alias("agents_est"))
+    r = records.groupBy("block_key").agg(F.count("orcid_id").cast("double").alias("records_est"))
     return a.join(r, "block_key", "full_outer").select(
         "block_key",
         F.coalesce("agents_est", F.lit(0.0)).alias("agents_est"),

@@ -87,7 +87,7 @@ def role_agent_ids(collector: DataFrame) -> DataFrame:
 def left_join_roles(agents: DataFrame, collector: DataFrame) -> DataFrame:
     """Left join of agents to their collector roles (one row per role, or one
     row with NULL role for an agent without roles)."""
-    roles = collector.select(F.col("agent_id").alias("_role_agent_id"), "collector_id")
+    roles = collector.select(F.col("agent_id").alias("_role_agent_id"), "collecting_event_id", "order_number")
     return agents.join(roles, agents["agent_id"] == roles["_role_agent_id"], "left").drop("_role_agent_id")
 
 
@@ -117,52 +117,29 @@ def extract(
     return distinct_agents(agents, keep)
 
 
-# Pages ending beyond this row are cut by global row numbers instead of a
-# per-task top (offset + size), whose memory grows with the offset.
-DIRECT_PAGE_LIMIT = 100_000
+# Agent ids that are counted together to find a page.
+PAGE_RANGE = 1 << 16
 
 
-def row_positions(df: DataFrame, key: str, partitions: int) -> DataFrame:
-    """Add ``_position``: 1, 2, ... in ascending ``key`` order, across tasks.
-
-    Rows are range-partitioned and sorted on ``key``; a position is the row's
-    place in its range plus the rows of all earlier ranges, taken from one
-    count per range (``partitions`` rows in total).  ``key`` must be unique.
-    """
-    spread = (
-        df.repartitionByRange(partitions, key)
-        .sortWithinPartitions(key)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id())
-    )
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = (
-        spread.groupBy("_part")
-        .agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
-        .withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-        .select("_part", "_first", "_before")
-    )
-    position = F.col("_before") + F.col("_pos") - F.col("_first") + 1
-    return spread.join(F.broadcast(ranges), "_part").withColumn("_position", position).drop(
-        "_part", "_pos", "_first", "_before"
-    )
-
-
-def page(agents: DataFrame, offset: int = 0, size: int = 1000, partitions: int | None = None) -> DataFrame:
+def page(agents: DataFrame, offset: int = 0, size: int = 1000, id_range: int = PAGE_RANGE) -> DataFrame:
     """One page of agents ordered by ``agent_id``: skip ``offset``, take ``size``.
 
-    Early pages take each task's first ``offset + size`` rows; deeper pages
-    number all rows once (``row_positions``) and keep the page's positions,
-    so no task holds more than its own range.
+    Agents are counted in fixed ranges of ids first; only the ranges that hold
+    the page are sorted.  ``agent_id`` must be unique.
     """
     if offset < 0 or size < 1:
         raise ValueError("offset must be >= 0 and size >= 1")
-    if offset + size <= DIRECT_PAGE_LIMIT:
-        return agents.orderBy("agent_id").offset(offset).limit(size)
-    n = partitions or int(agents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    numbered = row_positions(agents, "agent_id", n)
-    window = (F.col("_position") > offset) & (F.col("_position") <= offset + size)
-    return numbered.where(window).drop("_position")
+    part = F.floor(F.col("agent_id") / id_range)
+    before, skip, chosen = 0, 0, []
+    for number, count in sorted(agents.groupBy(part).count().collect()):
+        if before < offset + size and before + count > offset:
+            skip = skip if chosen else offset - before
+            chosen.append(number)
+        before += count
+    if not chosen:
+        return agents.limit(0)
+    inside = (F.col("agent_id") >= chosen[0] * id_range) & (F.col("agent_id") < (chosen[-1] + 1) * id_range)
+    return agents.where(inside).orderBy("agent_id").offset(skip).limit(size)
 
 
 def changed_since(agents_with_time: DataFrame, since=None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 REGISTRY_COLUMNS = ["orcid_id", "given_names", "family_names", "credit_name", "other_names", "email", "last_modified"]
 
 # Registry id layout: four groups of four, the last character a digit or 'X'.
-ORCID_PATTERN = r"^[0-9]{4}-[0-9]{4}-[0-9]{4}-[0-9]{3}[0-9X]$"
+ORCID_PATTERN = r"^[0-9]{4}-[0-9]{4}-[0-9]{4}-[0-9]{3}[0-9X]\z"
 
 
 def latest_version(records: DataFrame) -> DataFrame:

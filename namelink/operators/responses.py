@@ -3,7 +3,7 @@ parse its hits.  JSON is parsed JVM-side with declared wire schemas."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from namelink import schemas
@@ -34,12 +34,23 @@ def latest_attempt(responses: DataFrame, columns: list[str] | None = RESPONSE_CO
     )
 
 
+def is_json_object(body: Column) -> Column:
+    """Whether ``body`` is one JSON object and nothing else.
+
+    Spark's parser ignores what follows a value.  Inside brackets and inside an
+    object, such a rest breaks the text around it.
+    """
+    alone = F.size(F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>")) == 1
+    closed = F.json_object_keys(F.concat(F.lit('{"body":'), body, F.lit("}"))).isNotNull()
+    return F.coalesce(F.json_object_keys(body).isNotNull() & alone & closed, F.lit(False))
+
+
 def parse_bodies(counted: DataFrame) -> DataFrame:
     """Add ``is_object`` (the body is a JSON object) and the parsed ``orcid`` /
     ``openalex`` structs, each only for rows of its own service."""
     return counted.withColumns(
         {
-            "is_object": F.json_object_keys("body").isNotNull(),
+            "is_object": is_json_object(F.col("body")),
             "orcid": F.when(F.col("service") == "orcid", F.from_json("body", schemas.ORCID_BODY)),
             "openalex": F.when(F.col("service") == "openalex", F.from_json("body", schemas.OPENALEX_BODY)),
         }

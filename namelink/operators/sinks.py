@@ -54,29 +54,6 @@ def save_stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def save_bucketed(df: DataFrame, path: str, key: str, buckets: int) -> DataFrame:
-    """Save a stage as a Parquet table bucketed and sorted by ``key``.
-
-    Rows are first hash-partitioned into ``buckets`` parts on ``key`` so each
-    bucket is written as one file.  A later equi-join on ``key`` with the same
-    bucket count reads this side in place and shuffles only the other side.
-    The table is registered in the session catalog under a unique name, with
-    its files at ``path``.
-    """
-    import uuid
-
-    name = f"namelink_stage_{uuid.uuid4().hex}"
-    (
-        df.repartition(buckets, key)
-        .write.mode("errorifexists")
-        .bucketBy(buckets, key)
-        .sortBy(key)
-        .option("path", path)
-        .saveAsTable(name)
-    )
-    return df.sparkSession.table(name)
-
-
 def write_csv(df: DataFrame, path: str, mode: str = "append", partition_by: tuple[str, ...] = ()) -> None:
     writer = df.write.mode(mode).options(**CSV_WRITE)
     if partition_by:
@@ -119,14 +96,12 @@ def read_matches(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_run(matches: DataFrame, path: str, run_id: str) -> None:
-    """File matches under ``run_id=<id>``; only that partition is replaced."""
-    out = matches.select(*schemas.MATCH_COLUMNS).withColumn("run_id", F.lit(run_id))
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id")
-        .parquet(path)
-    )
+    """File matches under ``run_id=<id>``; only that partition is replaced.
+
+    A rerun without matches leaves the partition without rows.
+    """
+    folder = matches.sparkSession._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName(run_id)
+    matches.select(*schemas.MATCH_COLUMNS).write.mode("overwrite").parquet(f"{path}/run_id={folder}")
 
 
 def read_run(spark: SparkSession, path: str, run_id: str) -> DataFrame:

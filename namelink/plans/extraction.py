@@ -44,7 +44,7 @@ def agents_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def agents_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every agent with each of its collector roles (``collector_id``), or once
+    """Every agent with each of its collector roles (``collecting_event_id``, ``order_number``), or once
     with a NULL role; no filter.  The fan-out the extraction then removes.
 
     A prolific collector's rows meet one agent row, so the join is linear in
@@ -136,6 +136,6 @@ COLLECTOR_ROLES_PER_AGENT_SQL = (
 )
 
 AGENTS_LEFT_JOIN_SQL = (
-    "SELECT a.agent_id, a.first_name, a.middle_initial AS middle_name, a.last_name, a.title, c.collector_id "
+    "SELECT a.agent_id, a.first_name, a.middle_initial AS middle_name, a.last_name, a.title, c.collecting_event_id, c.order_number "
     "FROM agent a LEFT JOIN collector c ON a.agent_id = c.agent_id"
 )

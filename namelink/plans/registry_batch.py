@@ -197,7 +197,8 @@ def resume_link(tables: Tables, link_table: DataFrame, out_dir: str) -> tuple[Da
 
     Returns ``(passed, appended)``: the passed matches of those agents, and
     their key winners in the link table's layout, saved under
-    ``out_dir/appended`` as the rows to append.  A rerun against the link
+    ``out_dir/appended``; the old rows and these are the next version of the
+    link table, in ``out_dir/link_table``.  A rerun against the link
     table plus the appended rows skips these agents and so appends nothing;
     agents that ended in the ledger are processed again with the same result.
     """
@@ -206,6 +207,7 @@ def resume_link(tables: Tables, link_table: DataFrame, out_dir: str) -> tuple[Da
     st.extracted = st.extracted.join(done, "agent_id", "left_anti")
     st = save_stages(st, out_dir)
     appended = sinks.save_stage(rep.as_link_rows(rep.key_winner(st.passed)), f"{out_dir}/appended")
+    link_table.unionByName(appended).write.parquet(f"{out_dir}/link_table")
     return st.passed, appended
 
 

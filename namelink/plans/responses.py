@@ -126,17 +126,24 @@ def openalex_matches(kept_ids: DataFrame, statused: DataFrame) -> DataFrame:
 def link_openalex_batch(
     spark: SparkSession, data_dir: str, threshold: int = m.DEFAULT_THRESHOLD, out_dir: str | None = None
 ) -> DataFrame:
-    """Accepted author-index matches; agents without usable answers go to a ledger."""
+    """Accepted author-index matches; agents without usable answers go to a ledger.
+
+    Its ``failure_point`` is the answer's outcome, or ``no_answer`` for an agent
+    that was never looked up.
+    """
     t = Tables(spark, data_dir)
-    kept = _kept_ids(t)
+    names = RegistryStages(t).kept.select("agent_id", F.trim("searched_name").alias("name"))
+    kept = names.select("agent_id")
     path = out_dir or fresh_dir(spark, "openalex_link")
     answers = sinks.save_stage(
         rsp.status(t.lookup_response.where(F.col("service") == "openalex")).join(kept, "agent_id", "left_semi"),
         f"{path}/answers",
     )
-    answers.where(F.col("outcome") != "ok").select(
+    failed = answers.where(F.col("outcome") != "ok").select(
         "agent_id", F.trim(F.col("searched_name")).alias("name"), F.col("outcome").alias("failure_point")
-    ).write.parquet(f"{path}/ledger")
+    )
+    never = names.join(answers, "agent_id", "left_anti").withColumn("failure_point", F.lit("no_answer"))
+    failed.unionByName(never).write.parquet(f"{path}/ledger")
     return openalex_matches(kept, answers).where(F.col("match_confidence") >= threshold)
 
 

@@ -19,7 +19,7 @@ from namelink.operators import extract as ex
 from namelink.operators import matching as m
 from namelink.operators import registry as reg
 from namelink.operators import screening as scr
-from namelink.operators.sinks import save_bucketed, save_stage
+from namelink.operators.sinks import save_stage
 from namelink.session import fresh_dir
 from namelink.sources.tables import Tables
 
@@ -102,12 +102,8 @@ class RegistryStages:
         The merged registry feeds both the block sizing and the join, and the
         scoring join after them; saving it as a Parquet table in the shared
         ``spark.checkpoint.dir`` computes the merge once and cuts the lineage.
-        It is bucketed by registry id, so the scoring join shuffles only the
-        candidate window, not the registry.
         """
-        spark = self.tables.spark
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        return save_bucketed(reg.variants_array(self.registry), f"{self.work_dir}/registry_variants", "orcid_id", buckets)
+        return self._saved(reg.variants_array(self.registry), "registry_variants")
 
     # -- candidates ---------------------------------------------------------
 
@@ -130,13 +126,15 @@ class RegistryStages:
 
     @cached_property
     def blocked(self) -> DataFrame:
-        """Every blocked pair with its rank; no task ranks more than the bound."""
-        return cand.ranked_all(self.pairs, self.block_sizes)
+        """Every blocked pair with its rank."""
+        return cand.ranked(self.pairs)
 
     @cached_property
     def slice(self) -> DataFrame:
         """Ranked candidates in the service window, with the searched name."""
-        window = cand.sliced(self.pairs, self.options.start, self.options.rows)
+        window = cand.sliced(
+            self.agent_keys, self.record_keys, self.options.start, self.options.rows, self.options.pairs_per_task
+        )
         return window.join(self.agent_keys.select("agent_id", "searched_name"), "agent_id")
 
     # -- scores -------------------------------------------------------------

@@ -33,7 +33,6 @@ AGENT = _schema(
 )
 
 COLLECTOR = _schema(
-    ("collector_id", LongType(), False),
     ("collecting_event_id", LongType(), False),
     ("agent_id", LongType(), False),
     ("order_number", IntegerType(), False),

@@ -56,7 +56,7 @@ def tiny(spark):
     agent = [(i, f, m, l, t, 1, None, T) for i, f, m, l, t in AGENTS]
     tables = {
         "agent": spark.createDataFrame(agent, schemas.AGENT),
-        "collector": spark.createDataFrame([(1, 10, 1, 0, True, T), (2, 10, 2, 1, None, T)], schemas.COLLECTOR),
+        "collector": spark.createDataFrame([(10, 1, 0, True, T), (10, 2, 1, None, T)], schemas.COLLECTOR),
         "registry_record": spark.createDataFrame(RECORDS, schemas.REGISTRY_RECORD),
         "lookup_response": spark.createDataFrame(ANSWERS, schemas.LOOKUP_RESPONSE),
         "target_link": spark.createDataFrame([], schemas.TARGET_LINK),

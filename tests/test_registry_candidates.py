@@ -64,16 +64,26 @@ def brute_force_slice(pairs, start, rows):
     return ranked.where((F.col("rank") > start) & (F.col("rank") <= start + rows))
 
 
-def test_salted_join_equals_plain_join(spark, sf_small):
+def test_hot_blocks_cut_on_both_sides_give_the_same_pairs(spark, sf_small):
     st = RegistryStages(Tables(spark, sf_small))
     plain = cand.blocked_pairs(st.agent_keys, st.record_keys)
-    salted = cand.blocked_pairs(st.agent_keys, st.record_keys, pairs_per_task=5)
-    assert salted.select("salt").distinct().count() > 1
     cols = ["agent_id", "orcid_id", "relevance"]
-    assert sorted(plain.select(cols).collect()) == sorted(salted.select(cols).collect())
-    a = cand.candidate_columns(cand.sliced(salted, 4, 6))
-    b = brute_force_slice(plain, 4, 6).select("agent_id", "orcid_id", "relevance", F.col("rank").cast("int"))
-    assert sorted(a.collect()) == sorted(b.collect())
+    cut = cand.blocked_pairs(st.agent_keys, st.record_keys, pairs_per_task=5)
+    assert sorted(plain.select(cols).collect()) == sorted(cut.select(cols).collect())
+    for start, rows in ((0, 6), (4, 6), (0, 1)):
+        want = brute_force_slice(plain, start, rows).select(*cols, F.col("rank").cast("int")).collect()
+        for per_task in (5, 10**9):
+            got = cand.sliced(st.agent_keys, st.record_keys, start, rows, per_task)
+            assert sorted(got.select(*cols, "rank").collect()) == sorted(want)
+
+
+def test_hot_block_copies_few_rows(spark):
+    left = spark.range(400).selectExpr("id as l", "'k' as key")
+    right = spark.range(900).selectExpr("id as r", "'k' as key")
+    both = cand.salted_pairs(left, right, ["key"], ("l", "r"), pairs_per_task=3600)
+    assert both.count() == both.distinct().count() == 400 * 900
+    copies = both.groupBy(F.spark_partition_id()).agg(F.countDistinct("l"), F.countDistinct("r")).collect()
+    assert sum(a for _, a, _ in copies) <= 400 * 20 and sum(b for _, _, b in copies) <= 900 * 20
 
 
 def test_pair_count_equals_block_profile(spark, sf_small):
@@ -82,15 +92,6 @@ def test_pair_count_equals_block_profile(spark, sf_small):
     assert total == st.blocked.count()
 
 
-def test_capped_join_reports_dropped_blocks(spark, sf_small):
-    st = RegistryStages(Tables(spark, sf_small))
-    sizes = st.block_sizes
-    cap = sizes.agg(F.max("pairs")).first()[0] - 1
-    pairs, dropped = cand.capped_pairs(st.agent_keys, st.record_keys, cap)
-    assert dropped.count() >= 1
-    assert pairs.count() == sizes.where(F.col("pairs") <= cap).agg(F.sum("pairs")).first()[0]
-
-
 def test_no_cartesian_product_or_row_python(spark, sf_small):
     st = RegistryStages(Tables(spark, sf_small))
     plan = st.match_records._jdf.queryExecution().executedPlan().toString()
@@ -101,32 +102,6 @@ def test_no_cartesian_product_or_row_python(spark, sf_small):
     assert "PushedFilters: [" in screen_plan and "IsNotNull(first_name)" in screen_plan
 
 
-def test_spread_ranking_equals_window_ranking(spark, sf_small):
-    st = RegistryStages(Tables(spark, sf_small))
-    cols = ["agent_id", "orcid_id", "relevance", "rank"]
-    window = cand.ranked(st.pairs).select(cols).collect()
-    for parts in (1, 3, 16):
-        spread = cand.ranked_spread(st.pairs, parts).select(cols).collect()
-        assert sorted(spread) == sorted(window)
-
-
-def test_spread_ranking_splits_one_large_agent(spark):
-    rows = [(1, "a", f"{i:06d}", i % 3, "k", 0) for i in range(5000)] + [(2, "b", "000001", 1, "k", 0)]
-    pairs = spark.createDataFrame(rows, "agent_id long, searched_name string, orcid_id string, relevance int, block_key string, salt int")
-    got = cand.ranked_spread(pairs, 8)
-    assert got.where(F.col("agent_id") == 1).select(F.spark_partition_id()).distinct().count() >= 1
-    want = cand.ranked(pairs).select("agent_id", "orcid_id", "rank").collect()
-    assert sorted(got.select("agent_id", "orcid_id", "rank").collect()) == sorted(want)
-
-
-def test_ranking_with_large_blocks_spread(spark, sf_small):
-    st = RegistryStages(Tables(spark, sf_small))
-    cols = ["agent_id", "orcid_id", "relevance", "rank"]
-    window = cand.ranked(st.pairs).select(cols).collect()
-    mixed = cand.ranked_all(st.pairs, st.block_sizes, max_candidates=3).select(cols).collect()
-    assert sorted(mixed) == sorted(window)
-
-
 def test_id_check_quarantines_exactly_the_invalid_ids(spark, sf_small):
     import os
     import tempfile

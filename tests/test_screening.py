@@ -49,7 +49,7 @@ EDGE = [
 def agents(spark):
     rows = [(i, f, m, l, None, 1, None, T0) for i, f, m, l, _, _ in EDGE]
     raw = spark.createDataFrame(rows, schemas.AGENT)
-    roles = spark.createDataFrame([(1, 1, 1, 0, True, T0), (2, 1, 99, 1, None, T0)], schemas.COLLECTOR)
+    roles = spark.createDataFrame([(1, 1, 0, True, T0), (1, 99, 1, None, T0)], schemas.COLLECTOR)
     return raw, roles
 
 
@@ -129,14 +129,7 @@ def test_deep_pages_equal_sorted_slices(spark, sf_small):
     t = Tables(spark, sf_small)
     agents = ex.extract(t.agent, t.collector)
     ids = sorted(r.agent_id for r in agents.select("agent_id").collect())
-    old = ex.DIRECT_PAGE_LIMIT
-    try:
-        ex.DIRECT_PAGE_LIMIT = 0
-        pages = []
-        for offset in range(0, len(ids) + 50, 50):
-            got = [r.agent_id for r in ex.page(agents, offset, 50, partitions=7).collect()]
-            assert sorted(got) == ids[offset : offset + 50]
-            pages.extend(got)
-        assert sorted(pages) == ids
-    finally:
-        ex.DIRECT_PAGE_LIMIT = old
+    for id_range in (7, 64, 1 << 16):
+        pages = [[r.agent_id for r in ex.page(agents, at, 90, id_range).collect()] for at in range(0, len(ids) + 90, 90)]
+        assert [x for page in pages for x in page] == ids
+        assert all(len(page) == 90 for page in pages[: len(ids) // 90])
