@@ -21,9 +21,11 @@ def common_length(vectors: DataFrame, column: str = "embedding") -> int:
 
 def matrix(column) -> np.ndarray:
     """A column of equally long lists, Arrow or pandas, as a matrix of doubles."""
+    if not len(column):
+        return np.zeros((0, 0))
     if hasattr(column, "flatten"):
         return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
-    return np.stack([np.asarray(x, np.float64) for x in column]) if len(column) else np.zeros((0, 0))
+    return np.stack([np.asarray(x, np.float64) for x in column])
 
 
 def unpacked(column) -> np.ndarray:
