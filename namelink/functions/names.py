@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Characters kept by the ASCII punctuation rule: ASCII letters and digits, '_'
 # and Java's ASCII whitespace class (space, tab, LF, VT, FF, CR).
@@ -65,3 +67,18 @@ def last_token(words: Column) -> Column:
 def block_key(c: Column) -> Column:
     """Surname block key: the last token of the folded name, NULL if none."""
     return last_token(tokens(c))
+
+
+def composed(c: Column) -> Column:
+    """Accented letters in composed form (NFC), for which Spark has no function."""
+
+    @F.pandas_udf(StringType())
+    def nfc(names: pd.Series) -> pd.Series:
+        return names.str.normalize("NFC")
+
+    return nfc(c)
+
+
+def compared(c: Column) -> Column:
+    """A name for comparison: single spaces, lower case, composed; empty for NULL."""
+    return F.coalesce(F.lower(composed(F.trim(F.regexp_replace(c, r"(?U)\s+", " ")))), F.lit(""))

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from namelink.functions.names import compared
 from namelink.functions.similarity import with_weighted_ratio
 from namelink.operators import matching as m
 from namelink.operators import reports as rep
+from namelink.operators import screening as scr
+from namelink.operators.sinks import save_stage
 from namelink.plans.sql_common import weighted_sql, with_ctes
 from namelink.plans.stages import RegistryStages
 from namelink.session import fresh_dir
@@ -72,7 +75,8 @@ def match_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rep.threshold_sweep(_best(_stages(spark, data_dir)))
+    st = _stages(spark, data_dir)
+    return rep.threshold_sweep(save_stage(_best(st), f"{st.work_dir}/best"))
 
 
 def namesake_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +91,17 @@ def match_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.identity_clusters(_stages(spark, data_dir).passed)
 
 
+def agent_merge_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept persons that are probably one person, one row per group."""
+    st = _stages(spark, data_dir)
+    persons = st.tables.agent.where("agent_type = 1").select("agent_id")
+    kept = st.kept.select("agent_id").join(persons, "agent_id", "left_semi")
+    names = scr.strip_names(st.extracted, unicode=True).join(kept, "agent_id", "left_semi")
+    names = names.select("agent_id", *[compared(F.col(c)).alias(c) for c in ("first_name", "middle_name", "last_name")])
+    clusters = rep.identity_clusters(st.passed).select("agent_id", "cluster_id")
+    return rep.merge_groups(save_stage(names, f"{st.work_dir}/compared_names"), clusters)
+
+
 def target_key_winner(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.key_winner(_stages(spark, data_dir).passed)
 
@@ -104,7 +119,7 @@ def target_width_check(spark: SparkSession, data_dir: str, out_dir: str | None =
     The job does not stop for them.
     """
     base = out_dir or fresh_dir(spark, "width_check")
-    checked = rep.too_long(_stages(spark, data_dir).passed)
+    checked = save_stage(rep.too_long(_stages(spark, data_dir).passed), f"{base}/checked")
     bad = checked.where(F.size("too_long") > 0)
     bad.write.mode("errorifexists").parquet(f"{base}/quarantine")
     good = checked.where(F.size("too_long") == 0).drop("too_long")

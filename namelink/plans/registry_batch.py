@@ -110,7 +110,8 @@ def reject_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     st = RegistryStages(Tables(spark, data_dir))
-    return led.registry_funnel(st.tables.agent, st.screened, st.match_records, st.options.threshold)
+    matches = sinks.save_stage(st.match_records, f"{st.work_dir}/match_records")
+    return led.registry_funnel(st.tables.agent, st.screened, matches, st.options.threshold)
 
 
 def stage_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
