@@ -118,7 +118,7 @@ def test_screen_stream_restart_loses_and_repeats_nothing(spark, sf_small):
 
 
 def test_status_windows_restart_counts_every_answer_once(spark, sf_small):
-    folder = _split_copy(sf_small, "lookup_response", 3, spark)
+    folder = _split_copy(sf_small, "lookup_response", 5, spark)
     out = tempfile.mkdtemp(prefix="status-out-")
     ckpt = os.path.join(out, "ckpt")
     first = os.path.join(folder, "lookup_response.parquet")
@@ -127,8 +127,8 @@ def test_status_windows_restart_counts_every_answer_once(spark, sf_small):
     files = sorted(os.listdir(first))
     for f in files[1:]:
         shutil.move(os.path.join(first, f), os.path.join(held, f))
-    jobs.lookup_status_windows(spark, folder, out_dir=out, checkpoint=ckpt)
+    jobs.lookup_status_windows(spark, folder, out_dir=out, checkpoint=ckpt, files_per_batch=2)
     for f in files[1:]:
         shutil.move(os.path.join(held, f), os.path.join(first, f))
-    final = jobs.lookup_status_windows(spark, folder, out_dir=out, checkpoint=ckpt)
+    final = jobs.lookup_status_windows(spark, folder, out_dir=out, checkpoint=ckpt, files_per_batch=2)
     assert diff(final, duck(sf_small), jobs.LOOKUP_STATUS_WINDOWS_SQL) is None
