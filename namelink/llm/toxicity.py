@@ -35,7 +35,7 @@ FUNCTION_WORDS = {
 }
 LANGUAGE_OF = {w: k + 1 for k, words in enumerate(FUNCTION_WORDS.values()) for w in words.split()}
 WIDTHS = (1, 2, 3)
-GAP = max(WIDTHS) - 1  # empty words after a text, so that no filter sees two texts
+EMPTY = [-1] * max(WIDTHS)  # empty words before a text, so that no filter sees two texts
 PIECE = 100_000  # words that run through the filters at once
 BUCKETS = 1 << 20
 
@@ -87,29 +87,34 @@ class TextCnn:
         return np.hstack([np.maximum.reduceat(y, starts, axis=0) for y in all_answers]), all_answers
 
     def logits(self, numbers: list[np.ndarray]) -> np.ndarray:
-        """Raw scores of texts given as word numbers; long texts run in overlapping pieces."""
+        """Raw scores of texts given as word numbers; long texts run in pieces.
+
+        Filters at the end of a piece also see the words after it, so a text scores
+        the same in one piece or several, and whatever texts stand around it.
+        """
         best = np.zeros((len(numbers), len(self.bias)), np.float32)
         vectors = np.stack([*self.rows, np.zeros(3, np.int64)])
         held: list[tuple[int, np.ndarray]] = []
 
-        def flush() -> None:
-            ids = np.concatenate([np.append(n, [-1] * GAP) for _, n in held])
+        def flush(after: np.ndarray) -> None:
+            ids = np.concatenate([*(n for _, n in held), after, EMPTY]).astype(np.int64)
             used, place = np.unique(ids, return_inverse=True)
-            starts = np.cumsum([0, *(len(n) + GAP for _, n in held)])[:-1]
+            starts = np.cumsum([0, *(len(n) for _, n in held)])
             top, _ = self.answers(self.embedding[vectors[used]].sum(1)[place], starts)
-            np.maximum.at(best, [doc for doc, _ in held], top)
+            np.maximum.at(best, [doc for doc, _ in held], top[:-1])
             held.clear()
 
         size = 0
         for doc, n in enumerate(numbers):
+            n = np.concatenate([EMPTY, n]).astype(np.int64)
             for at in range(0, len(n), PIECE):
-                held.append((doc, n[at : at + PIECE + GAP]))
+                held.append((doc, n[at : at + PIECE]))
                 size += len(held[-1][1])
                 if size >= PIECE:
-                    flush()
+                    flush(n[at + PIECE : at + PIECE + len(EMPTY)])
                     size = 0
         if held:
-            flush()
+            flush(n[:0])
         return np.maximum(best + self.bias, 0) @ self.output + self.shift
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
@@ -147,7 +152,7 @@ def train(
         net.output[:] = 0
         net.shift = float(np.log((toxic.sum() + 0.5) / ((1 - toxic).sum() + 0.5)))
         return net
-    numbers = [np.append(net.numbers(t), [-1] * GAP) for t in texts]
+    numbers = [np.concatenate([EMPTY, net.numbers(t)]).astype(np.int64) for t in texts]
     vectors = np.stack([*net.rows, np.zeros(3, np.int64)])
     learn = np.nonzero(np.arange(len(texts)) % 5 > 0)[0] if len(texts) >= 50 else np.arange(len(texts))
     weight = np.where(toxic == 1, len(toxic) / 2 / toxic.sum(), len(toxic) / 2 / (1 - toxic).sum())
@@ -194,7 +199,7 @@ def train(
             net.shift -= rate * float(error.sum())
 
     check = np.nonzero(np.arange(len(texts)) % 5 == 0)[0] if len(texts) >= 50 else learn
-    logit, language = net.logits([numbers[k] for k in check]), np.array([net.language(texts[k]) for k in check])
+    logit, language = net.logits([numbers[k][len(EMPTY) :] for k in check]), np.array([net.language(texts[k]) for k in check])
     overall = best_threshold(logit, toxic[check])
     for k in range(len(net.thresholds)):
         own = language == k

@@ -56,6 +56,20 @@ def test_classifier_on_held_out_texts(spark, labelled, odd_docs, no_docs):
     assert toxicity.scored(long, net, ["doc_id"]).first().toxicity >= 0.5
 
 
+def test_score_does_not_depend_on_texts_around(labelled, monkeypatch):
+    rows = labelled.orderBy("doc_id").toPandas()
+    net = toxicity.train(rows["text"].tolist(), rows["toxic"].to_numpy())
+    opening = "grumz grumza grumzen ban kora"
+    for text in ("", "ban kora mite", rows["text"][1]):
+        alone = net.scores([text])[0]
+        assert alone < 0.5 < net.scores([opening])[0]
+        assert net.scores([text, opening])[0] == pytest.approx(alone, abs=1e-5)
+        assert net.scores([opening, text])[1] == pytest.approx(alone, abs=1e-5)
+    whole = net.scores(rows["text"][:50].tolist())
+    monkeypatch.setattr(toxicity, "PIECE", 7)
+    assert net.scores(rows["text"][:50].tolist()) == pytest.approx(whole, abs=1e-5)
+
+
 def test_pipeline_keeps_columns_and_takes_odd_rows(spark, labelled, odd_docs, no_docs, tmp_path):
     labelled.select("doc_id", "toxic").write.parquet(f"{tmp_path}/labels.parquet")
     for docs in (odd_docs, no_docs):
