@@ -2,13 +2,15 @@
 
 The model says how likely a word's class follows the class before it, and how
 likely the class emits the word:  P(w | v) = P(class(w) | class(v)) * P(w | class(w)).
-Exchange clustering finds the classes: each unit moves to the class where the class
-bigrams explain the corpus best, until nothing moves.  Units are the most frequent
-words, and for all others the endings of words, so every word has a class.
+Exchange clustering finds the classes: each word moves to the class where the class
+bigrams explain the corpus best.  It starts from classes of the most frequent words
+and of word endings, which are clustered on the driver.  Then every word of the
+corpus moves by the classes before and after it, in distributed rounds, while the
+likelihood grows.  Only words that the training corpus lacks are judged by their ending.
 
 Counts cover the whole training corpus and stay distributed.  The driver sees only
-the unit bigrams and the head of the word counts, both of fixed size; other words
-are joined with their counts.
+the bigrams of units and classes and the head of the words, all of fixed size; other
+words are joined with their counts and classes.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +32,8 @@ ADD = 0.1  # added to every count
 WORD_UNITS = 768
 ENDING_UNITS = 256
 UNITS = WORD_UNITS + ENDING_UNITS
+BUCKET = 4_000  # words that a task moves at once
+CELL = np.dtype([("key", "<i8"), ("cell", "<i4"), ("n", "<i8")])
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -141,6 +146,163 @@ def exchange(bigrams: np.ndarray, classes: int, rounds: int = 12) -> np.ndarray:
     return label
 
 
+def encoded(docs: DataFrame, head_words: list[bytes]) -> DataFrame:
+    """The corpus as places of words in ``head_words`` (-1: not there), which start with the end token.
+
+    ``ids`` runs through many texts.  ``v``, ``w`` and ``n`` count the bigrams with a word that is not there.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = {w: k for k, w in enumerate(head_words)}
+        for batch in batches:
+            parts, rare = [np.zeros(1, np.int32)], Counter()
+            for text in batch["text"]:
+                words = tokens(text.as_py())
+                ids = np.fromiter((place.get(w, -1) for w in words), np.int32, len(words))
+                parts.append(ids)
+                odd = ids < 0
+                if odd.any():
+                    words.append(words[-1])  # the end token also stands before the text
+                    rare.update((words[k - 1], words[k]) for k in np.nonzero(odd | np.append(False, odd[:-1]))[0].tolist())
+            v, w = zip(*rare) if rare else ((), ())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([np.concatenate(parts).tobytes()], pa.binary()), pa.array([v], pa.list_(pa.binary())),
+                 pa.array([w], pa.list_(pa.binary())), pa.array([list(rare.values())], pa.list_(pa.int64()))],
+                names=["ids", "v", "w", "n"],
+            )
+
+    return docs.select("text").mapInArrow(run, "ids binary, v array<binary>, w array<binary>, n array<bigint>")
+
+
+def packed(keys: np.ndarray, cells: np.ndarray, n: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Counts of contexts, as a row of bytes for each bucket of words."""
+    bucket = keys % buckets
+    order = np.argsort(bucket, kind="stable")
+    rows = np.empty(len(keys), CELL)
+    rows["key"], rows["cell"], rows["n"] = keys[order], cells[order], n[order]
+    found, starts = np.unique(bucket[order], return_index=True)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(found, pa.int64()), pa.array([x.tobytes() for x in np.split(rows, starts[1:])][: len(found)], pa.binary())],
+        names=["bucket", "cells"],
+    )
+
+
+def head_contexts(corpus: DataFrame, keys: np.ndarray, label: np.ndarray, classes: int, buckets: int) -> DataFrame:
+    """How often each class stands before (``cell`` = class) and after (``classes`` + class) the head words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(len(keys) * 2 * classes, np.int32)
+        for batch in batches:
+            for ids in batch["ids"]:
+                ids = np.frombuffer(ids.as_py(), np.int32).astype(np.int64)
+                both = (ids[:-1] >= 0) & (ids[1:] >= 0)
+                v, w = ids[:-1][both], ids[1:][both]
+                np.add.at(seen, w * (2 * classes) + label[v], np.int32(1))
+                np.add.at(seen, v * (2 * classes) + classes + label[w], np.int32(1))
+        found = np.nonzero(seen)[0]
+        yield packed(keys[found // (2 * classes)], found % (2 * classes), seen[found], buckets)
+
+    return corpus.select("ids").mapInArrow(run, "bucket bigint, cells binary")
+
+
+def gathered(heads: DataFrame, others: DataFrame, labels: DataFrame, buckets: int, classes: int) -> DataFrame:
+    """Contexts of all words, a row for each bucket of words, with its part of the class bigrams."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield packed(*(batch[c].to_numpy() for c in ("key", "cell", "n")), buckets)
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        cells = np.frombuffer(b"".join(rows["cells"]), CELL)
+        keys, word = np.unique(cells["key"], return_inverse=True)
+        table = np.bincount(word * (3 * classes) + cells["cell"], cells["n"], len(keys) * 3 * classes).reshape(len(keys), -1)
+        label = table[:, 2 * classes :].argmax(1)
+        pairs = table[:, :classes].T @ np.eye(classes)[label]
+        return pd.DataFrame({
+            "keys": [keys.tobytes()], "label": [label.astype(np.int32).tobytes()],
+            "contexts": [table[:, : 2 * classes].astype(np.float32).tobytes()], "pairs": [pairs.tobytes()],
+        })
+
+    own = labels.select("key", (F.col("class") + 2 * classes).alias("cell"), F.lit(1).cast("long").alias("n"))
+    rows = heads.union(others.unionByName(own).mapInArrow(pack, "bucket bigint, cells binary"))
+    return rows.groupBy("bucket").applyInPandas(run, "keys binary, label binary, contexts binary, pairs binary")
+
+
+def moved(contexts: DataFrame, pairs: np.ndarray, classes: int) -> DataFrame:
+    """``key`` and ``class`` of all words, each in its most likely class among the classes around it.
+
+    A word does not count as evidence for the class that it is in.
+    """
+    near, follows, precedes = np.log(pairs + ADD), pairs.sum(1), pairs.sum(0)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for keys, label, table in zip(*(batch[c].to_pylist() for c in ("keys", "label", "contexts"))):
+                old = np.frombuffer(label, np.int32)
+                table = np.frombuffer(table, np.float32).reshape(len(old), -1).astype(np.float64)
+                before, after = table[:, :classes], table[:, classes:]
+                n, m = before.sum(1), after.sum(1)
+                gain = before @ near + after @ near.T - np.outer(n, np.log(precedes + ADD)) - np.outer(m, np.log(follows + ADD))
+                own = (before * np.log(np.maximum(pairs.T[old] - before, 0) + ADD)).sum(1)
+                own += (after * np.log(np.maximum(pairs[old] - after, 0) + ADD)).sum(1)
+                own -= n * np.log(np.maximum(precedes[old] - n, 0) + ADD) + m * np.log(np.maximum(follows[old] - m, 0) + ADD)
+                gain[np.arange(len(old)), old] = own + 1e-6
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.frombuffer(keys, np.int64)), pa.array(gain.argmax(1).astype(np.int32))], names=["key", "class"]
+                )
+
+    return contexts.select("keys", "label", "contexts").mapInArrow(run, "key bigint, class int")
+
+
+def explained(pairs: np.ndarray) -> float:
+    """What the class bigrams add to the log-likelihood of a token."""
+    expected = np.outer(pairs.sum(1), pairs.sum(0)) / max(pairs.sum(), 1)
+    return float((pairs * np.log(np.maximum(pairs, 1e-9) / np.maximum(expected, 1e-9))).sum() / max(pairs.sum(), 1))
+
+
+def clustered(
+    training: DataFrame, counts: DataFrame, first: pa.Table, classes: int, rounds: int = 4, least: float = 0.005
+) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """The class of every word (``key``, ``class``), those of the head words ``first``, and the class bigrams.
+
+    Rounds end when one adds less than ``least`` to the log-likelihood of a token, or after ``rounds``.
+    """
+    head_words, keys = first["word"].to_pylist(), first["key"].to_numpy()
+    top = head_words[:WORD_UNITS]
+    unit = exchange(unit_bigrams(training, top), classes)
+    spark = training.sparkSession
+    heads = spark.createDataFrame(pa.table({"key": keys, "place": np.arange(len(keys))}))
+    by_ending = F.element_at(F.array(*(F.lit(int(c)) for c in unit[WORD_UNITS:])), F.col("ending") + 1)
+    tops = spark.createDataFrame(pa.table({"key": keys[: len(top)], "unit": unit[: len(top)].astype(np.int32)}))
+    labels = counts.join(F.broadcast(tops), "key", "left").select("key", F.coalesce("unit", by_ending).alias("class"))
+    labels = saved(labels, "word-classes")
+
+    corpus = saved(encoded(training, head_words), "encoded-corpus")
+    rare = corpus.select(F.explode(F.arrays_zip("v", "w", "n")).alias("x"))
+    rare = rare.select(F.xxhash64("x.v").alias("v"), F.xxhash64("x.w").alias("w"), "x.n")
+    rare = saved(
+        rare.selectExpr("v as other", "w as key", "0 as side", "n").union(rare.selectExpr("w", "v", f"{classes}", "n")), "rare-bigrams"
+    )
+    buckets = counts.count() // BUCKET + 1
+    best = None
+    for k in range(rounds + 1):
+        found = labels.join(F.broadcast(heads), "key").select("place", "class").toArrow()
+        label = np.zeros(len(keys), np.int64)
+        label[found["place"].to_numpy()] = found["class"].to_numpy()
+        others = rare.join(labels.withColumnRenamed("key", "other"), "other").select("key", (F.col("side") + F.col("class")).alias("cell"), "n")
+        heads_near = head_contexts(corpus, keys, label, classes, buckets)
+        contexts = saved(gathered(heads_near, others, labels, buckets, classes), "word-contexts")
+        pairs = np.zeros((classes, classes))
+        for row in contexts.select("pairs").toLocalIterator():
+            pairs += np.frombuffer(row["pairs"]).reshape(classes, classes)
+        before = explained(best[2]) if best else -np.inf
+        if explained(pairs) > before:
+            best = labels, label, pairs
+        if k == rounds or explained(pairs) < before + least:
+            return best
+        labels = saved(moved(contexts, pairs, classes), "word-classes")
+
+
 def scored(docs: DataFrame, training: DataFrame, classes: int = 48, head: int = 200_000) -> DataFrame:
     """Score every ``text`` of ``docs`` with a model of ``training``.
 
@@ -151,57 +313,75 @@ def scored(docs: DataFrame, training: DataFrame, classes: int = 48, head: int =
     ``head`` is the number of frequent words whose counts go to every task.
     """
     ship_package(docs.sparkSession)
-    counts = saved(word_counts(training), "word-counts")
+    counts = saved(word_counts(training).withColumn("key", F.xxhash64("word")), "word-counts")
     n, v = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    first = counts.orderBy(F.desc("n"), "word").limit(head).toArrow()
-    head_words, head_counts = first["word"].to_pylist(), first["n"].to_numpy()
-    top = [END, *(w for w in head_words[:WORD_UNITS] if w != END)][:WORD_UNITS]
-
-    bigrams = unit_bigrams(training, top)
-    label = exchange(bigrams, classes)
-    member = np.eye(classes)[label]
-    pairs = member.T @ bigrams @ member
+    if not v:
+        counts = counts.withColumn("class", F.lit(0))
+        head_words, head_counts, label, pairs = [], np.zeros(0), np.zeros(1, np.int64), np.zeros((classes, classes))
+    else:
+        first = counts.orderBy(F.octet_length("word") > 0, F.desc("n"), "word").limit(head).toArrow()
+        head_words, head_counts = first["word"].to_pylist(), first["n"].to_numpy()
+        labels, label, pairs = clustered(training, counts, first, classes)
+        counts = saved(counts.join(labels, "key"), "classed-words")
+    kinds = np.zeros((ENDING_UNITS, classes))  # distinct words by ending and class
+    for unit, c, words in counts.groupBy("ending", "class").count().collect():
+        kinds[unit, c] = words
+    guess = np.where(kinds.any(1), kinds.argmax(1), kinds.sum(0).argmax())  # for words not seen in training
     follows = np.log10((pairs + ADD) / (pairs.sum(1, keepdims=True) + ADD * classes))
-    kinds = np.zeros(UNITS)  # distinct words of each unit
-    for unit, words in counts.groupBy("ending").count().collect():
-        kinds[WORD_UNITS + unit] = words
-    for k, word in enumerate(top):
-        kinds[k] = 1
-        kinds[WORD_UNITS + ending(word)] -= 1
-    emits = -np.log10(pairs.sum(0) + ADD * (np.bincount(label, np.maximum(kinds, 0), classes) + 1))
+    emits = -np.log10(pairs.sum(0) + ADD * (kinds.sum(0) + 1))
     step = follows + emits  # by class before and class
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unit = UnitOf(top)
-        known = dict(zip(head_words, np.log10(head_counts + ADD).tolist()))
+        known = dict(zip(head_words, zip(np.log10(head_counts + ADD).tolist(), label.tolist())))
         for batch in batches:
             rows = []
             for text in batch["text"]:
                 words = tokens(text.as_py())
-                path = label[unit.sequence(words)]
-                logs = [known.get(w) for w in words]
-                rare = Counter(w for w, x in zip(words, logs) if x is None)
-                held = [x for x in logs if x is not None]
-                rows.append((len(words), len(held), float(sum(held)), float(step[path[:-1], path[1:]].sum()), list(rare), list(rare.values())))
-            types = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()), pa.list_(pa.int64()))
+                rare = Counter(w for w in words if w not in known)
+                place = {w: (0.0, -1 - k) for k, w in enumerate(rare)}
+                logs, path = zip(*(known.get(w) or place[w] for w in words))
+                path = np.array((int(label[0]), *path), np.int32)
+                ends = np.stack([path[:-1], path[1:]], axis=1)
+                odd = (ends < 0).any(1)
+                steps = float(step[ends[~odd, 0], ends[~odd, 1]].sum())
+                rows.append((
+                    len(words), len(words) - sum(rare.values()), float(sum(logs)), steps, ends[odd].tobytes(),
+                    list(rare), list(rare.values()), [int(guess[ending(w)]) for w in rare],
+                ))
+            types = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.binary(), pa.list_(pa.binary()), pa.list_(pa.int64()), pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], *(pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 6, types))],
-                names=["doc_id", "n_tokens", "n_known", "logs", "steps", "words", "times"],
+                [batch["doc_id"], *(pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 8, types))],
+                names=["doc_id", "n_tokens", "n_known", "logs", "steps", "ends", "words", "times", "guess"],
             )
 
-    schema = "doc_id bigint, n_tokens bigint, n_known bigint, logs double, steps double, words array<binary>, times array<bigint>"
-    rows = docs.selectExpr("cast(doc_id as bigint) as doc_id", "text").mapInArrow(run, schema)
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            steps = batch["steps"].to_numpy().copy()
+            for k, (ends, found) in enumerate(zip(batch["ends"].to_pylist(), batch["found"].to_pylist())):
+                if found:
+                    ends, found = np.frombuffer(ends, np.int32).reshape(-1, 2), np.array(found)
+                    ends = np.where(ends < 0, found[np.maximum(-1 - ends, 0)], ends)
+                    steps[k] += step[ends[:, 0], ends[:, 1]].sum()
+            names = ["doc_id", "n_tokens", "n_known", "logs"]
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in names), pa.array(steps)], names=[*names, "steps"])
+
+    schema = "doc_id bigint, n_tokens bigint, n_known bigint, logs double, steps double"
+    lists = ", ends binary, words array<binary>, times array<bigint>, guess array<int>"
+    rows = docs.selectExpr("cast(doc_id as bigint) as doc_id", "text").mapInArrow(run, schema + lists)
     rows = saved(rows.withColumn("row", F.monotonically_increasing_id()), "scored-heads")
-    rare = rows.select("row", F.explode(F.arrays_zip("words", "times")).alias("x")).select("row", "x.words", "x.times")
-    rare = rare.join(counts.select(F.col("word").alias("words"), "n"), "words", "left")
+    rare = rows.select("row", F.posexplode(F.arrays_zip("words", "times", "guess")).alias("place", "x"))
+    rare = rare.select("row", "place", "x.*").join(counts.select(F.col("word").alias("words"), "n", "class"), "words", "left")
     rare = rare.groupBy("row").agg(
         F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + ADD)).alias("rare_logs"),
         F.sum(F.when(F.col("n") > 0, F.col("times"))).alias("rare_known"),
+        F.array_sort(F.collect_list(F.struct("place", F.coalesce("class", "guess").alias("class"))))["class"].alias("found"),
     )
-    logs = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0))
-    return rows.drop("words", "times").join(rare, "row", "left").select(
+    rows = rows.drop("words", "times", "guess").join(rare, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(n).cast("long").alias("train_tokens"),
-        (logs - F.col("n_tokens") * float(np.log10(n + ADD * (v + 1)))).alias("base_score"),
-        (logs + F.col("steps")).alias("score"),
+        (F.col("logs") + F.coalesce("rare_logs", F.lit(0.0))).alias("logs"), "steps", "ends", "found",
+    )
+    return rows.mapInArrow(finish, schema).select(
+        "doc_id", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"),
+        (F.col("logs") - F.col("n_tokens") * float(np.log10(n + ADD * (v + 1)))).alias("base_score"),
+        (F.col("logs") + F.col("steps")).alias("score"),
     )
