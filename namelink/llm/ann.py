@@ -5,8 +5,10 @@ Hadamard transforms, three times) and files every vector under the signed axis
 nearest to it.  A query looks under several of its own nearest axes in every
 table, and the vectors found there are ranked by their exact inner product.
 
-Vectors of any length are first lifted to the unit sphere by one more component,
-which turns the order of inner products into an order of angles.
+Vectors of any length are first lifted to a common one by one more component,
+which turns the order of inner products into an order of angles.  The lift turns
+short vectors away from every query, so vectors are filed in bands of similar
+length, each lifted to the longest of its own band, and a query looks in all bands.
 """
 
 from __future__ import annotations
@@ -89,7 +91,8 @@ def nearest(
         return rows.where(F.col("id").isNotNull() & usable() & (F.size("embedding") == length))
 
     square = F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x.cast("double") * x)
-    longest = prepared(vectors).agg(F.max(square)).first()[0] or 1.0
+    band = F.floor(F.log2(square) + 0.5).cast("int")  # equal lengths of about 1 lie in the middle of theirs
+    longest = dict(prepared(vectors).groupBy(band).agg(F.max(square)).collect())
 
     def filing(query: bool, probes: int):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,30 +100,31 @@ def nearest(
                 x = matrix(batch["embedding"])
                 data = pa.array([row.tobytes() for row in x.astype("<f4")], pa.binary())
                 norm = (x * x).sum(axis=1, keepdims=True)
-                lift = np.zeros_like(norm) if query else np.sqrt(np.maximum(0, longest - norm))
-                x = np.hstack([x, lift]) / np.sqrt(norm if query else longest)
+                target = norm if query else np.array([longest[b] for b in batch["band"].to_pylist()]).reshape(-1, 1)
+                x = np.hstack([x, np.sqrt(np.maximum(0, target - norm))]) / np.sqrt(target)
                 for table in range(tables):
                     found = axes(x, table, probes)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(x), table)), pa.array(list(found), pa.list_(pa.int64())), batch["id"], data],
-                        names=["table", "axes", "id", "vector"],
+                        [pa.array(np.full(len(x), table)), pa.array(list(found), pa.list_(pa.int64())), batch["band"], batch["id"], data],
+                        names=["table", "axes", "band", "id", "vector"],
                     )
 
         return run
 
     def filed(df: DataFrame, query: bool, probes: int) -> DataFrame:
-        rows = prepared(df).mapInArrow(filing(query, probes), "table bigint, axes array<bigint>, id bigint, vector binary")
-        return rows.select("table", F.explode("axes").alias("axis"), "id", "vector")
+        schema = "table bigint, axes array<bigint>, band int, id bigint, vector binary"
+        rows = prepared(df).withColumn("band", band).mapInArrow(filing(query, probes), schema)
+        return rows.select("table", F.explode("axes").alias("axis"), "band", "id", "vector")
 
     index = saved(filed(vectors, False, 1), "filed-vectors")
-    tiles = index.groupBy("table", "axis").agg(F.expr(f"(count(*) + {TILE - 1}) div {TILE}").alias("tiles"))
+    tiles = index.groupBy("table", "axis", "band").agg(F.expr(f"(count(*) + {TILE - 1}) div {TILE}").alias("tiles"))
     tiles = saved(tiles, "axis-tiles")
-    index = index.join(F.broadcast(tiles), ["table", "axis"]).withColumn("tile", F.pmod(F.xxhash64("id"), "tiles"))
+    index = index.join(F.broadcast(tiles), ["table", "axis", "band"]).withColumn("tile", F.pmod(F.xxhash64("id"), "tiles"))
 
     def search(df: DataFrame, probes: int) -> DataFrame:
-        asked = filed(df, True, probes).join(F.broadcast(tiles), ["table", "axis"])
+        asked = filed(df, True, probes).drop("band").join(F.broadcast(tiles), ["table", "axis"])
         asked = asked.withColumn("tile", F.explode(F.expr("sequence(0, tiles - 1)")))
-        keys = ["table", "axis", "tile"]
+        keys = ["table", "axis", "band", "tile"]
         pairs = asked.drop("tiles").groupBy(*keys).cogroup(index.drop("tiles").groupBy(*keys))
         found = pairs.applyInPandas(
             lambda q, x: best_in_tile(q, x, k) if len(q) and len(x) else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}),
