@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from namelink.llm.common import saved, ship_package
 from namelink.llm.vectors import common_length, matrix, unpacked, usable
 
-TILE = 8192  # filed vectors of one axis that a task holds
+TILE = 8192  # filed vectors of one axis, and queries, that a task holds
 NEAR = 1e-9  # sums in another order differ by less
 
 
@@ -122,10 +122,13 @@ def nearest(
     index = index.join(F.broadcast(tiles), ["table", "axis", "band"]).withColumn("tile", F.pmod(F.xxhash64("id"), "tiles"))
 
     def search(df: DataFrame, probes: int) -> DataFrame:
-        asked = filed(df, True, probes).drop("band").join(F.broadcast(tiles), ["table", "axis"])
+        blocks = prepared(df).count() // TILE + 1
+        asked = filed(df, True, probes).drop("band").withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
+        asked = asked.join(F.broadcast(tiles), ["table", "axis"])
         asked = asked.withColumn("tile", F.explode(F.expr("sequence(0, tiles - 1)")))
-        keys = ["table", "axis", "band", "tile"]
-        pairs = asked.drop("tiles").groupBy(*keys).cogroup(index.drop("tiles").groupBy(*keys))
+        blocked = index.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
+        keys = ["table", "axis", "band", "tile", "block"]
+        pairs = asked.drop("tiles").groupBy(*keys).cogroup(blocked.drop("tiles").groupBy(*keys))
         found = pairs.applyInPandas(
             lambda q, x: best_in_tile(q, x, k) if len(q) and len(x) else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}),
             "query_id bigint, vec_id bigint, score double",

@@ -21,3 +21,19 @@ def test_few_long_vectors_do_not_hide_neighbours(spark):
     best = {(q, v) for q, row in enumerate(np.argsort(-score, axis=1)[:, :10].tolist()) for v in row}
     assert len(found) == 2000
     assert len(best & {(r.query_id, r.vec_id) for r in found}) >= 0.9 * len(best)
+
+
+def test_tasks_hold_few_queries(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    rows = [(i, [1.0, *rng.normal(0, 0.01, 3).tolist()]) for i in range(600)]
+    vectors = spark.createDataFrame(rows, SCHEMA).persist()
+    whole = ann.nearest(vectors, vectors, k=5).collect()
+    search = ann.best_in_tile
+
+    def bounded(queries, filed, k):
+        assert len(queries) <= 150 and len(filed) <= 150
+        return search(queries, filed, k)
+
+    monkeypatch.setattr(ann, "TILE", 100)
+    monkeypatch.setattr(ann, "best_in_tile", bounded)
+    assert sorted(ann.nearest(vectors, vectors, k=5).collect()) == sorted(whole)
