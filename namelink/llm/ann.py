@@ -80,7 +80,8 @@ def nearest(
     1), ``vec_id``, ``score``; equal scores are ordered by ``vec_id``.  A query never
     finds its own id.  Vectors that are null, zero, of another length than most,
     or not finite in some component take no part, nor do rows without ``vec_id``.
-    Rows that repeat a ``vec_id`` count as one.  A query whose axes hold fewer
+    Of rows that repeat a ``vec_id``, the one with the smallest components in order
+    counts.  A query whose axes hold fewer
     than ``k`` others looks under all axes.
     """
     ship_package(vectors.sparkSession)
@@ -88,7 +89,8 @@ def nearest(
 
     def prepared(df: DataFrame) -> DataFrame:
         rows = df.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<float>"))
-        return rows.where(F.col("id").isNotNull() & usable() & (F.size("embedding") == length))
+        rows = rows.where(F.col("id").isNotNull() & usable() & (F.size("embedding") == length))
+        return rows.groupBy("id").agg(F.min("embedding").alias("embedding"))
 
     square = F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x.cast("double") * x)
     band = F.floor(F.log2(square) + 0.5).cast("int")  # equal lengths of about 1 lie in the middle of theirs

@@ -37,3 +37,11 @@ def test_tasks_hold_few_queries(spark, monkeypatch):
     monkeypatch.setattr(ann, "TILE", 100)
     monkeypatch.setattr(ann, "best_in_tile", bounded)
     assert sorted(ann.nearest(vectors, vectors, k=5).collect()) == sorted(whole)
+
+
+def test_repeated_rows_take_no_places(spark):
+    x = np.array([1.0, 0.31, 0.57, 0.13])
+    rows = [(i, (x * (1 - i / 10_000)).tolist()) for i in [0, *[1] * 50, 2, 3, 4]]
+    vectors = spark.createDataFrame(rows, SCHEMA)
+    found = ann.nearest(vectors, vectors.where("vec_id = 0"), k=3).orderBy("rank").collect()
+    assert [(r.rank, r.vec_id) for r in found] == [(1, 1), (2, 2), (3, 3)]
