@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namelink.llm import ann, class_lm, packing, pivot_dups, repeats, sharding, simhash_dups, source_mix, token_files, toxicity
+from namelink.llm import ann, class_lm, line_dups, packing, pivot_dups, repeats, sharding, simhash_dups, source_mix, token_files, toxicity
 from namelink.llm.common import held_out
 from namelink.llm.wordpieces import default_tokenizer
 from namelink.session import apply_job_conf, fresh_dir, table_path
@@ -92,3 +92,9 @@ def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), n_removed.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def drop_common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without lines that three or more documents share."""
+    rows = line_dups.without_common_lines(table(spark, data_dir, "documents").select("doc_id", "text"))
+    return rows.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
