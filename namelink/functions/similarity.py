@@ -96,7 +96,7 @@ def _lcs_many_udf():
                 out.append([None if y is None else lcs(x, y) for y in names])
         return pd.Series(out, dtype=object)
 
-    return lcs_lengths
+    return lcs_lengths.asNondeterministic()  # called once, as above
 
 
 def _pairs_udf(kernel_factory):

@@ -12,6 +12,8 @@ only the lowest ids of each such group can be among the best (``sliced``).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -88,7 +90,10 @@ def salted_pairs(
         return df.withColumn(names[0], part).withColumn(names[1], F.explode(copies)).drop("_ln", "_rn")
 
     both = [*keys, "_lpart", "_rpart"]
-    return dealt(left, "_ln", "_rn", spread[0]).join(dealt(right, "_rn", "_ln", spread[1]), both).drop("_lpart", "_rpart")
+    # A fixed number of partitions: the rows are few but their pairs many, so Spark would put them into too few tasks.
+    n = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left = dealt(left, "_ln", "_rn", spread[0]).repartition(n, *both)
+    return left.join(dealt(right, "_rn", "_ln", spread[1]).repartition(n, *both), both).drop("_lpart", "_rpart")
 
 
 def blocked_pairs(agents: DataFrame, records: DataFrame, pairs_per_task: int = DEFAULT_PAIRS_PER_TASK) -> DataFrame:
@@ -114,7 +119,12 @@ def ranked(pairs: DataFrame) -> DataFrame:
 
 
 def sliced(
-    agents: DataFrame, records: DataFrame, start: int = 0, rows: int = 6, pairs_per_task: int = DEFAULT_PAIRS_PER_TASK
+    agents: DataFrame,
+    records: DataFrame,
+    start: int = 0,
+    rows: int = 6,
+    pairs_per_task: int = DEFAULT_PAIRS_PER_TASK,
+    save: Callable[[DataFrame, str], DataFrame] = lambda df, name: df,
 ) -> DataFrame:
     """Ranks ``start + 1`` to ``start + rows`` of each agent, as a search
     service's start and rows parameters return them.
@@ -122,6 +132,8 @@ def sliced(
     Records count by the words that any agent of their block has.  Of records
     with equal words only the lowest ids can rank; of these groups, only the
     first by relevance and lowest id.  Agents with equal words are ranked once.
+    Both sides of the join are read twice, to size it and to join, so ``save`` can
+    store them in between.
     """
     if start < 0 or rows < 1:
         raise ValueError("start must be >= 0 and rows >= 1")
@@ -144,6 +156,7 @@ def sliced(
         .groupBy("block_key", "known")
         .agg(F.array_sort(F.collect_list("orcid_id")).alias("ids"))
     )
+    sets, groups = save(sets, "agent_words"), save(groups, "record_groups")
     pairs = salted_pairs(sets, groups, ["block_key"], ("words", "known"), pairs_per_task)
     pairs = pairs.withColumn("relevance", F.size(F.array_intersect("words", "known")).cast("int"))
     first_groups = Window.partitionBy("block_key", "words").orderBy(F.col("relevance").desc(), F.col("ids")[0])

@@ -132,9 +132,8 @@ class RegistryStages:
     @cached_property
     def slice(self) -> DataFrame:
         """Ranked candidates in the service window, with the searched name."""
-        window = cand.sliced(
-            self.agent_keys, self.record_keys, self.options.start, self.options.rows, self.options.pairs_per_task
-        )
+        o = self.options
+        window = cand.sliced(self.agent_keys, self.record_keys, o.start, o.rows, o.pairs_per_task, self._saved)
         return window.join(self.agent_keys.select("agent_id", "searched_name"), "agent_id")
 
     # -- scores -------------------------------------------------------------
