@@ -3,10 +3,13 @@
 The model says how likely a word's class follows the class before it, and how
 likely the class emits the word:  P(w | v) = P(class(w) | class(v)) * P(w | class(w)).
 Exchange clustering finds the classes: each word moves to the class where the class
-bigrams explain the corpus best.  It starts from classes of the most frequent words
-and of word endings, which are clustered on the driver.  Then every word of the
-corpus moves by the classes before and after it, in distributed rounds, while the
-likelihood grows.  Only words that the training corpus lacks are judged by their ending.
+bigrams explain the corpus best.
+
+It starts on the driver with the most frequent words, each alone, and all others by
+their endings.  Then the frequent words (the head) move one by one, by the classes
+before and after them in the whole corpus.  Last, every other word of the corpus gets
+the class that the words around it speak for.  Only words that the training corpus lacks
+are judged by their ending.
 
 Counts cover the whole training corpus and stay distributed.  The driver sees only
 the bigrams of units and classes and the head of the words, all of fixed size; other
@@ -33,7 +36,7 @@ WORD_UNITS = 768
 ENDING_UNITS = 256
 UNITS = WORD_UNITS + ENDING_UNITS
 BUCKET = 4_000  # words that a task moves at once
-CELL = np.dtype([("key", "<i8"), ("cell", "<i4"), ("n", "<i8")])
+REMEMBERED = 300_000  # words outside the head whose endings a task remembers
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -64,42 +67,6 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return parts.groupBy("word").agg(F.first("ending").alias("ending"), F.sum("n").alias("n"))
 
 
-def unit_bigrams(docs: DataFrame, top: list[bytes]) -> np.ndarray:
-    """How often each unit follows each other one; a text begins after an end token."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unit = UnitOf(top)
-        seen = np.zeros(UNITS * UNITS, np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                ids = unit.sequence(tokens(text.as_py()))
-                np.add.at(seen, ids[:-1] * UNITS + ids[1:], 1)
-        pair = np.nonzero(seen)[0]
-        yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(seen[pair])], names=["pair", "n"])
-
-    rows = docs.select("text").mapInArrow(run, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(UNITS * UNITS)
-    counts[rows["pair"].to_numpy()] = rows["n"].to_numpy()
-    return counts.reshape(UNITS, UNITS)
-
-
-class UnitOf(dict):
-    """Word -> unit; words outside the top ones are remembered up to a bound."""
-
-    def __init__(self, top: list[bytes]):
-        super().__init__((w, k) for k, w in enumerate(top))
-        self.end = self[END]
-
-    def __missing__(self, word: bytes) -> int:
-        unit = WORD_UNITS + ending(word)
-        if len(self) < 300_000:
-            self[word] = unit
-        return unit
-
-    def sequence(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter((self.end, *map(self.__getitem__, words)), np.int64, len(words) + 1)
-
-
 def exchange(bigrams: np.ndarray, classes: int, rounds: int = 12) -> np.ndarray:
     """The class of each unit, by exchange clustering.
 
@@ -146,161 +113,181 @@ def exchange(bigrams: np.ndarray, classes: int, rounds: int = 12) -> np.ndarray:
     return label
 
 
+class Places(dict):
+    """Word -> place in the head; other words -> -1 - ending."""
+
+    def __init__(self, head_words: list[bytes]):
+        super().__init__((w, k) for k, w in enumerate(head_words))
+        self.full = len(self) + REMEMBERED
+
+    def __missing__(self, word: bytes) -> int:
+        unit = -1 - ending(word)
+        if len(self) < self.full:
+            self[word] = unit
+        return unit
+
+
 def encoded(docs: DataFrame, head_words: list[bytes]) -> DataFrame:
-    """The corpus as places of words in ``head_words`` (-1: not there), which start with the end token.
+    """The corpus as ``ids``, places in the head or endings, and ``rare``, the words outside the head.
 
-    ``ids`` runs through many texts.  ``v``, ``w`` and ``n`` count the bigrams with a word that is not there.
+    A row runs through many texts and starts with the end token, the first of the head.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place = {w: k for k, w in enumerate(head_words)}
+        places = Places(head_words)
         for batch in batches:
-            parts, rare = [np.zeros(1, np.int32)], Counter()
+            parts, rare = [np.zeros(1, np.int32)], []
             for text in batch["text"]:
                 words = tokens(text.as_py())
-                ids = np.fromiter((place.get(w, -1) for w in words), np.int32, len(words))
+                ids = np.fromiter(map(places.__getitem__, words), np.int32, len(words))
                 parts.append(ids)
-                odd = ids < 0
-                if odd.any():
-                    words.append(words[-1])  # the end token also stands before the text
-                    rare.update((words[k - 1], words[k]) for k in np.nonzero(odd | np.append(False, odd[:-1]))[0].tolist())
-            v, w = zip(*rare) if rare else ((), ())
+                rare += [words[k] for k in np.nonzero(ids < 0)[0].tolist()]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([np.concatenate(parts).tobytes()], pa.binary()), pa.array([v], pa.list_(pa.binary())),
-                 pa.array([w], pa.list_(pa.binary())), pa.array([list(rare.values())], pa.list_(pa.int64()))],
-                names=["ids", "v", "w", "n"],
+                [pa.array([np.concatenate(parts).tobytes()], pa.binary()), pa.array([b" ".join(rare)], pa.binary())], names=["ids", "rare"]
             )
 
-    return docs.select("text").mapInArrow(run, "ids binary, v array<binary>, w array<binary>, n array<bigint>")
+    return docs.select("text").mapInArrow(run, "ids binary, rare binary")
 
 
-def packed(keys: np.ndarray, cells: np.ndarray, n: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Counts of contexts, as a row of bytes for each bucket of words."""
-    bucket = keys % buckets
-    order = np.argsort(bucket, kind="stable")
-    rows = np.empty(len(keys), CELL)
-    rows["key"], rows["cell"], rows["n"] = keys[order], cells[order], n[order]
-    found, starts = np.unique(bucket[order], return_index=True)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(found, pa.int64()), pa.array([x.tobytes() for x in np.split(rows, starts[1:])][: len(found)], pa.binary())],
-        names=["bucket", "cells"],
-    )
+def bigrams(corpus: DataFrame, kind: np.ndarray, kinds: int, head_only: bool = False) -> np.ndarray:
+    """How often each kind of words follows each other one.
 
-
-def head_contexts(corpus: DataFrame, keys: np.ndarray, label: np.ndarray, classes: int, buckets: int) -> DataFrame:
-    """How often each class stands before (``cell`` = class) and after (``classes`` + class) the head words."""
+    ``kind`` holds the kinds of the head's words, then those of the endings, the last ending first.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(len(keys) * 2 * classes, np.int32)
+        seen = np.zeros(kinds * kinds, np.int64)
         for batch in batches:
             for ids in batch["ids"]:
-                ids = np.frombuffer(ids.as_py(), np.int32).astype(np.int64)
-                both = (ids[:-1] >= 0) & (ids[1:] >= 0)
-                v, w = ids[:-1][both], ids[1:][both]
-                np.add.at(seen, w * (2 * classes) + label[v], np.int32(1))
-                np.add.at(seen, v * (2 * classes) + classes + label[w], np.int32(1))
-        found = np.nonzero(seen)[0]
-        yield packed(keys[found // (2 * classes)], found % (2 * classes), seen[found], buckets)
-
-    return corpus.select("ids").mapInArrow(run, "bucket bigint, cells binary")
-
+                ids = np.frombuffer(ids.as_py(), np.int32)
+                pairs = kind[ids[:-1]] * kinds + kind[ids[1:]]
+                if head_only:
+                    pairs = pairs[(ids[:-1] >= 0) & (ids[1:] >= 0)]
+                seen += np.bincount(pairs, minlength=kinds * kinds)
+        pair = np.nonzero(seen)[0]
+        yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(seen[pair])], names=["pair", "n"])
 
-def gathered(heads: DataFrame, others: DataFrame, labels: DataFrame, buckets: int, classes: int) -> DataFrame:
-    """Contexts of all words, a row for each bucket of words, with its part of the class bigrams."""
+    rows = corpus.select("ids").mapInArrow(run, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(kinds * kinds)
+    counts[rows["pair"].to_numpy()] = rows["n"].to_numpy()
+    return counts.reshape(kinds, kinds)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield packed(*(batch[c].to_numpy() for c in ("key", "cell", "n")), buckets)
 
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        cells = np.frombuffer(b"".join(rows["cells"]), CELL)
-        keys, word = np.unique(cells["key"], return_inverse=True)
-        table = np.bincount(word * (3 * classes) + cells["cell"], cells["n"], len(keys) * 3 * classes).reshape(len(keys), -1)
-        label = table[:, 2 * classes :].argmax(1)
-        pairs = table[:, :classes].T @ np.eye(classes)[label]
-        return pd.DataFrame({
-            "keys": [keys.tobytes()], "label": [label.astype(np.int32).tobytes()],
-            "contexts": [table[:, : 2 * classes].astype(np.float32).tobytes()], "pairs": [pairs.tobytes()],
-        })
+def weights(pairs: np.ndarray) -> np.ndarray:
+    """What a neighbour says for each class of a word: rows for the classes before it, then after it.
 
-    own = labels.select("key", (F.col("class") + 2 * classes).alias("cell"), F.lit(1).cast("long").alias("n"))
-    rows = heads.union(others.unionByName(own).mapInArrow(pack, "bucket bigint, cells binary"))
-    return rows.groupBy("bucket").applyInPandas(run, "keys binary, label binary, contexts binary, pairs binary")
+    Classes that have become empty stay so.
+    """
+    near, more = np.log(pairs + ADD), ADD * len(pairs)
+    empty = np.where(pairs.sum(0) > 0, 0, 1e9)
+    return np.vstack([near - np.log(pairs.sum(0) + more), near.T - np.log(pairs.sum(1) + more)]) - empty
 
 
-def moved(contexts: DataFrame, pairs: np.ndarray, classes: int) -> DataFrame:
-    """``key`` and ``class`` of all words, each in its most likely class among the classes around it.
+def moved(corpus: DataFrame, kind: np.ndarray, head: int, pairs: np.ndarray) -> np.ndarray:
+    """The classes of the ``head`` words after each has moved to its most likely class.
 
     A word does not count as evidence for the class that it is in.
     """
-    near, follows, precedes = np.log(pairs + ADD), pairs.sum(1), pairs.sum(0)
+    classes = len(pairs)
+    cells = 2 * classes
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(head * cells, np.uint32)
+        for batch in batches:
+            for ids in batch["ids"]:
+                ids = np.frombuffer(ids.as_py(), np.int32).astype(np.int64)
+                v, w = ids[:-1], ids[1:]
+                np.add.at(seen, (w * cells + kind[v])[w >= 0], np.uint32(1))
+                np.add.at(seen, (v * cells + classes + kind[w])[v >= 0], np.uint32(1))
+        found = np.nonzero(seen)[0]
+        starts = np.searchsorted(found, np.arange(0, head, BUCKET) * cells)
+        rows = [(k, x) for k, x in enumerate(np.split(found, starts[1:])) if len(x)]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([k for k, _ in rows], pa.int64()), pa.array([(x - k * BUCKET * cells).astype(np.uint32).tobytes() for k, x in rows], pa.binary()),
+             pa.array([seen[x].tobytes() for _, x in rows], pa.binary())],
+            names=["bucket", "cells", "n"],
+        )
+
+    def move(rows: pd.DataFrame) -> pd.DataFrame:
+        bucket = int(rows["bucket"].iloc[0])
+        old = kind[bucket * BUCKET : min((bucket + 1) * BUCKET, head)]
+        table = np.zeros(len(old) * cells)
+        for found, n in zip(rows["cells"], rows["n"]):
+            table[np.frombuffer(found, np.uint32)] += np.frombuffer(n, np.uint32)
+        table = table.reshape(len(old), cells)
+        gain = table @ weights(pairs)
+        before, after = table[:, :classes], table[:, classes:]
+        follows, precedes, n, m = pairs.sum(1), pairs.sum(0), before.sum(1), after.sum(1)
+        more = ADD * classes
+        own = (before * np.log(np.maximum(pairs.T[old] - before, 0) + ADD)).sum(1)
+        own += (after * np.log(np.maximum(pairs[old] - after, 0) + ADD)).sum(1)
+        own -= n * np.log(np.maximum(precedes[old] - n, 0) + more) + m * np.log(np.maximum(follows[old] - m, 0) + more)
+        gain[np.arange(len(old)), old] = own + 1e-6
+        return pd.DataFrame({"bucket": [bucket], "label": [gain.argmax(1).astype(np.int32).tobytes()]})
+
+    counts = corpus.select("ids").mapInArrow(count, "bucket bigint, cells binary, n binary")
+    labels = counts.groupBy("bucket").applyInPandas(move, "bucket bigint, label binary").toPandas().sort_values("bucket")
+    return np.frombuffer(b"".join(labels["label"]), np.int32).astype(np.int64)
+
+
+def rare_classes(corpus: DataFrame, kind: np.ndarray, pairs: np.ndarray) -> DataFrame:
+    """``word``, ``class`` and ``cells`` of the words outside the head: the class that the classes around them speak for.
+
+    ``cells`` counts the classes before a word, after it, and those after it of words outside the head.
+    """
+    classes = len(pairs)
+    speaks = weights(pairs)
+    speaks = np.vstack([speaks, speaks[classes:]])
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for ids, rare in zip(batch["ids"], batch["rare"]):
+                ids = np.append(np.frombuffer(ids.as_py(), np.int32), 0)
+                at = np.nonzero(ids < 0)[0]
+                if len(at):
+                    words = pa.array(rare.as_py().split(b" "), pa.binary())
+                    after = kind[ids[at + 1]] + np.where(ids[at + 1] < 0, 2 * classes, classes)
+                    for cells in (kind[ids[at - 1]], after):
+                        yield pa.RecordBatch.from_arrays([words, pa.array(cells.astype(np.int32))], names=["word", "cell"])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for keys, label, table in zip(*(batch[c].to_pylist() for c in ("keys", "label", "contexts"))):
-                old = np.frombuffer(label, np.int32)
-                table = np.frombuffer(table, np.float32).reshape(len(old), -1).astype(np.float64)
-                before, after = table[:, :classes], table[:, classes:]
-                n, m = before.sum(1), after.sum(1)
-                gain = before @ near + after @ near.T - np.outer(n, np.log(precedes + ADD)) - np.outer(m, np.log(follows + ADD))
-                own = (before * np.log(np.maximum(pairs.T[old] - before, 0) + ADD)).sum(1)
-                own += (after * np.log(np.maximum(pairs[old] - after, 0) + ADD)).sum(1)
-                own -= n * np.log(np.maximum(precedes[old] - n, 0) + ADD) + m * np.log(np.maximum(follows[old] - m, 0) + ADD)
-                gain[np.arange(len(old)), old] = own + 1e-6
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.frombuffer(keys, np.int64)), pa.array(gain.argmax(1).astype(np.int32))], names=["key", "class"]
-                )
-
-    return contexts.select("keys", "label", "contexts").mapInArrow(run, "key bigint, class int")
-
-
-def explained(pairs: np.ndarray) -> float:
-    """What the class bigrams add to the log-likelihood of a token."""
-    expected = np.outer(pairs.sum(1), pairs.sum(0)) / max(pairs.sum(), 1)
-    return float((pairs * np.log(np.maximum(pairs, 1e-9) / np.maximum(expected, 1e-9))).sum() / max(pairs.sum(), 1))
-
-
-def clustered(
-    training: DataFrame, counts: DataFrame, first: pa.Table, classes: int, rounds: int = 4, least: float = 0.005
-) -> tuple[DataFrame, np.ndarray, np.ndarray]:
-    """The class of every word (``key``, ``class``), those of the head words ``first``, and the class bigrams.
-
-    Rounds end when one adds less than ``least`` to the log-likelihood of a token, or after ``rounds``.
+            lists = batch["cells"]
+            rows = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+            cell, n = (lists.flatten().field(k).to_numpy() for k in (0, 1))
+            table = np.zeros((len(lists), len(speaks)))
+            table[rows, cell] = n
+            yield pa.RecordBatch.from_arrays([batch["word"], pa.array((table @ speaks).argmax(1).astype(np.int32)), lists], names=["word", "class", "cells"])
+
+    cells = corpus.mapInArrow(near, "word binary, cell int").groupBy("word", "cell").agg(F.count("*").alias("n"))
+    words = cells.groupBy("word").agg(F.collect_list(F.struct("cell", "n")).alias("cells"))
+    return words.mapInArrow(choose, "word binary, class int, cells array<struct<cell int, n bigint>>")
+
+
+def clustered(training: DataFrame, first: pa.Table, classes: int, rounds: int = 2) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """The class of every word (``word``, ``class``), those of the head ``first``, and the class bigrams.
+
+    The head moves in ``rounds`` rounds.
     """
-    head_words, keys = first["word"].to_pylist(), first["key"].to_numpy()
-    top = head_words[:WORD_UNITS]
-    unit = exchange(unit_bigrams(training, top), classes)
-    spark = training.sparkSession
-    heads = spark.createDataFrame(pa.table({"key": keys, "place": np.arange(len(keys))}))
-    by_ending = F.element_at(F.array(*(F.lit(int(c)) for c in unit[WORD_UNITS:])), F.col("ending") + 1)
-    tops = spark.createDataFrame(pa.table({"key": keys[: len(top)], "unit": unit[: len(top)].astype(np.int32)}))
-    labels = counts.join(F.broadcast(tops), "key", "left").select("key", F.coalesce("unit", by_ending).alias("class"))
-    labels = saved(labels, "word-classes")
-
-    corpus = saved(encoded(training, head_words), "encoded-corpus")
-    rare = corpus.select(F.explode(F.arrays_zip("v", "w", "n")).alias("x"))
-    rare = rare.select(F.xxhash64("x.v").alias("v"), F.xxhash64("x.w").alias("w"), "x.n")
-    rare = saved(
-        rare.selectExpr("v as other", "w as key", "0 as side", "n").union(rare.selectExpr("w", "v", f"{classes}", "n")), "rare-bigrams"
-    )
-    buckets = counts.count() // BUCKET + 1
-    best = None
-    for k in range(rounds + 1):
-        found = labels.join(F.broadcast(heads), "key").select("place", "class").toArrow()
-        label = np.zeros(len(keys), np.int64)
-        label[found["place"].to_numpy()] = found["class"].to_numpy()
-        others = rare.join(labels.withColumnRenamed("key", "other"), "other").select("key", (F.col("side") + F.col("class")).alias("cell"), "n")
-        heads_near = head_contexts(corpus, keys, label, classes, buckets)
-        contexts = saved(gathered(heads_near, others, labels, buckets, classes), "word-contexts")
-        pairs = np.zeros((classes, classes))
-        for row in contexts.select("pairs").toLocalIterator():
-            pairs += np.frombuffer(row["pairs"]).reshape(classes, classes)
-        before = explained(best[2]) if best else -np.inf
-        if explained(pairs) > before:
-            best = labels, label, pairs
-        if k == rounds or explained(pairs) < before + least:
-            return best
-        labels = saved(moved(contexts, pairs, classes), "word-classes")
+    head = len(first)
+    corpus = saved(encoded(training, first["word"].to_pylist()), "encoded-corpus")
+    backwards = np.arange(UNITS - 1, WORD_UNITS - 1, -1)
+    unit = np.where(np.arange(head) < WORD_UNITS, np.arange(head), WORD_UNITS + first["ending"].to_numpy())
+    unit = np.concatenate([unit, backwards])
+    kind = exchange(bigrams(corpus, unit, UNITS), classes)[unit]
+    for _ in range(rounds):
+        kind = np.concatenate([moved(corpus, kind, head, bigrams(corpus, kind, classes)), kind[head:]])
+    rare = saved(rare_classes(corpus, kind, bigrams(corpus, kind, classes)), "rare-words")
+
+    pairs = bigrams(corpus, kind, classes, head_only=True)
+    around = rare.select("class", F.explode("cells").alias("x")).groupBy("class", "x.cell").agg(F.sum("x.n").alias("n"))
+    for c, cell, n in around.collect():  # a row for each two classes
+        if cell < classes:
+            pairs[cell, c] += n
+        elif cell < 2 * classes:
+            pairs[c, cell - classes] += n
+    heads = training.sparkSession.createDataFrame(pa.table({"word": first["word"].cast(pa.binary()), "class": kind[:head].astype(np.int32)}))
+    return heads.union(rare.select("word", "class")), kind[:head], pairs
 
 
 def scored(docs: DataFrame, training: DataFrame, classes: int = 48, head: int = 200_000) -> DataFrame:
@@ -313,7 +300,7 @@ def scored(docs: DataFrame, training: DataFrame, classes: int = 48, head: int =
     ``head`` is the number of frequent words whose counts go to every task.
     """
     ship_package(docs.sparkSession)
-    counts = saved(word_counts(training).withColumn("key", F.xxhash64("word")), "word-counts")
+    counts = saved(word_counts(training), "word-counts")
     n, v = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     if not v:
         counts = counts.withColumn("class", F.lit(0))
@@ -321,8 +308,8 @@ def scored(docs: DataFrame, training: DataFrame, classes: int = 48, head: int =
     else:
         first = counts.orderBy(F.octet_length("word") > 0, F.desc("n"), "word").limit(head).toArrow()
         head_words, head_counts = first["word"].to_pylist(), first["n"].to_numpy()
-        labels, label, pairs = clustered(training, counts, first, classes)
-        counts = saved(counts.join(labels, "key"), "classed-words")
+        labels, label, pairs = clustered(training, first, classes)
+        counts = saved(counts.join(labels, "word"), "classed-words")
     kinds = np.zeros((ENDING_UNITS, classes))  # distinct words by ending and class
     for unit, c, words in counts.groupBy("ending", "class").count().collect():
         kinds[unit, c] = words

@@ -42,11 +42,11 @@ def test_rare_words_get_classes_from_the_words_around_them(spark):
         k = i % 2
         texts.append(" ".join(w for _ in range(6) for w in (rng.choice(frequent[k]), rng.choice(rare[k]))))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").persist()
-    counts = saved(class_lm.word_counts(docs).withColumn("key", class_lm.F.xxhash64("word")), "counts")
+    counts = saved(class_lm.word_counts(docs), "counts")
     ordered = counts.orderBy(class_lm.F.octet_length("word") > 0, class_lm.F.desc("n"), "word")
     for head in (2000, 900):
-        labels, _, pairs = class_lm.clustered(docs, counts, ordered.limit(head).toArrow(), 6)
-        rows = counts.join(labels, "key").collect()
+        labels, _, pairs = class_lm.clustered(docs, ordered.limit(head).toArrow(), 6)
+        rows = counts.join(labels, "word").collect()
         assert len(rows) == counts.count() and pairs.sum() == sum(r.n for r in rows)
         kinds = [Counter(r["class"] for r in rows if r.word.startswith(c)) for c in (b"x", b"y")]
         assert sum((kinds[0] & kinds[1]).values()) < 30
