@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from namelink.llm.common import saved, ship_package
 from namelink.llm.vectors import common_length, matrix, unpacked, usable
 
+SAMPLE = 64  # queries compared with all vectors, to learn how many axes must be looked under
+SURE = 0.97  # of the neighbours of these queries that must be found
 TILE = 8192  # filed vectors of one axis, and queries, that a task holds
 NEAR = 1e-9  # sums in another order differ by less
 
@@ -72,7 +74,7 @@ def best_in_tile(queries: pd.DataFrame, filed: pd.DataFrame, k: int) -> pd.DataF
 
 
 def nearest(
-    vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = 4, probes: int = 48
+    vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = 4, probes: int | None = None
 ) -> DataFrame:
     """The ``k`` rows of ``vectors`` with the largest inner product for each row of ``queries``.
 
@@ -81,8 +83,10 @@ def nearest(
     finds its own id.  Vectors that are null, zero, of another length than most,
     or not finite in some component take no part, nor do rows without ``vec_id``.
     Of rows that repeat a ``vec_id``, the one with the smallest components in order
-    counts.  A query whose axes hold fewer
-    than ``k`` others looks under all axes.
+    counts.  A query looks under its ``probes`` nearest axes in every table.  Without
+    ``probes``, the number is the least under which ``SAMPLE`` queries, compared with all
+    vectors, find the share ``SURE`` of their neighbours.  A query whose axes hold fewer than
+    ``k`` others looks under all axes.
     """
     ship_package(vectors.sparkSession)
     length = common_length(vectors.where(usable()))
@@ -140,7 +144,31 @@ def nearest(
             "rank", F.row_number().over(best)
         ).where(F.col("rank") <= k)
 
-    found = saved(search(queries, probes), "neighbours")
+    def enough() -> int:
+        """How many of the nearest axes must be looked under."""
+        some = prepared(queries).orderBy(F.xxhash64("id")).limit(SAMPLE).toArrow()
+        if not len(some):
+            return 1
+        x = matrix(some["embedding"].combine_chunks())
+        asked = pd.DataFrame({"id": some["id"].to_pandas(), "vector": [row.tobytes() for row in x.astype("<f4")]})
+
+        def compare(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            return (best_in_tile(asked, part[at : at + TILE], k) for part in parts for at in range(0, len(part), TILE))
+
+        best = W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        near = index.where("table = 0").select("id", "vector").mapInPandas(compare, "query_id bigint, vec_id bigint, score double")
+        near = near.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", F.col("vec_id").alias("id"))
+        places = index.select("id", "table", "axis").join(F.broadcast(near), "id").toPandas()  # SAMPLE * k * tables rows at most
+        if places.empty:
+            return 1
+        x = np.hstack([x / np.sqrt((x * x).sum(axis=1, keepdims=True)), np.zeros((len(x), 1))])
+        order = np.stack([axes(x, table, 1 << 30).argsort(axis=1) for table in range(tables)])  # how near each axis is
+        row = pd.Series(np.arange(len(asked)), asked["id"])[places["query_id"]].to_numpy()
+        places["needed"] = order[places["table"], row, places["axis"]] + 1
+        needed = np.sort(places.groupby(["query_id", "id"])["needed"].min())
+        return int(needed[int(np.ceil(SURE * len(needed))) - 1])
+
+    found = saved(search(queries, probes or enough()), "neighbours")
     done = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
     few = queries.join(done, "vec_id", "left_anti")
     if not prepared(few).isEmpty():

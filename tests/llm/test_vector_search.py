@@ -45,3 +45,14 @@ def test_repeated_rows_take_no_places(spark):
     vectors = spark.createDataFrame(rows, SCHEMA)
     found = ann.nearest(vectors, vectors.where("vec_id = 0"), k=3).orderBy("rank").collect()
     assert [(r.rank, r.vec_id) for r in found] == [(1, 1), (2, 2), (3, 3)]
+
+
+def test_enough_axes_are_probed_in_many_dimensions(spark):
+    rng = np.random.default_rng(8)
+    x = rng.standard_normal((1500, 200)).astype("f4")
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<float>")
+    found = {(r.query_id, r.vec_id) for r in ann.nearest(rows, rows.where("vec_id % 10 = 0")).collect()}
+    score = x[::10].astype(float) @ x.T.astype(float)
+    score[np.arange(150), np.arange(0, 1500, 10)] = -np.inf
+    true = {(10 * q, int(v)) for q, row in enumerate(score) for v in np.argsort(-row)[:20]}
+    assert len(found & true) >= 0.9 * len(true)
