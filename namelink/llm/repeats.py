@@ -212,11 +212,12 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
 
     found = saved(texts.mapInArrow(cut, "anchor bigint, whole bigint, key bigint, size int, start int, n int"), "stretches")
     shared = found.groupBy("anchor").count().where("count > 1").select("anchor")
+    shared = saved(shared, "shared-anchors")  # between the count and the join, so that Spark can split a hot anchor
     shared = saved(found.join(shared, "anchor"), "shared-stretches")
 
     kinds = shared.groupBy("anchor", "whole").agg(F.count("*").alias("copies"), F.min(F.struct("key", "size", "start", "n")).alias("one"))
     kinds = saved(kinds.select("anchor", "whole", "copies", "one.*"), "distinct-stretches")
-    many = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    many = saved(kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1"), "mixed-anchors")
     mixed = saved(kinds.join(many, "anchor"), "mixed-stretches")
     shards = mixed.count() // SHARD + 1
 
@@ -224,7 +225,8 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     mixed = mixed.withColumn("tiles", tiles).withColumn("tile", F.pmod(F.xxhash64("whole"), "tiles"))
     mixed = mixed.withColumn("shard", F.when(F.col("tiles") == 1, F.pmod(F.xxhash64("anchor"), F.lit(shards))).otherwise(F.col("anchor")))
     text = F.col("text").cast("binary")
-    data = mixed.join(texts, ["key", "size"]).withColumn("data", F.substring(text, F.col("start") + 1, F.col("n") + window - 1))
+    once = texts.groupBy("key", "size").agg(F.first("text").alias("text"))  # copies of a text would multiply the stretches
+    data = mixed.join(once, ["key", "size"]).withColumn("data", F.substring(text, F.col("start") + 1, F.col("n") + window - 1))
     data = data.drop("text").dropDuplicates(["anchor", "whole"]).withColumn("with", F.explode(F.expr("sequence(0, tiles - 1)")))
     data = data.withColumn("low", F.least("tile", "with")).withColumn("high", F.greatest("tile", "with"))
 
@@ -273,24 +275,22 @@ def without_repeats(docs: DataFrame, window: int = 200) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     docs = docs.drop("spans", "kept")
-    runs = repeated_windows(docs, window)
-    keyed = docs.withColumns({"_key": F.xxhash64("text"), "_size": F.octet_length("text")}).alias("d")
-    same = (F.col("d._key") == F.col("r.key")) & (F.col("d._size") == F.col("r.size"))
-    rows = keyed.join(runs.alias("r"), same, "left").select(*(F.col(f"d.{c}") for c in docs.columns), F.col("r.runs").alias("_runs"))
+    runs = saved(repeated_windows(docs, window), "runs-of-texts")
+    keyed = docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("key"), F.octet_length("text").alias("size"))
+    rows = keyed.join(runs, ["key", "size"], "left").select("doc", "runs")
     names = docs.columns
     span = pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cuts, kept = [], []
-            for text, found in zip(batch["text"], batch["_runs"], strict=True):
+            cuts, kept, columns = [], [], batch["doc"].flatten()
+            for text, found in zip(columns[names.index("text")], batch["runs"], strict=True):
                 data = b"" if text.as_py() is None else text.as_buffer().to_pybytes()
                 spans = removed_spans(found.as_py() or [], window)
                 cuts.append([{"begin": a, "end": b} for a, b in spans])
                 edges = [0, *(x for s in spans for x in s), len(data)]
                 kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
-            columns = [*(batch[c] for c in names), pa.array(cuts, span), pa.array(kept, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=[*names, "spans", "kept"])
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(cuts, span), pa.array(kept, pa.binary())], names=[*names, "spans", "kept"])
 
     schema = docs.select("*", F.expr("cast(null as array<struct<begin: bigint, end: bigint>>) as spans"), F.expr("cast(null as binary) as kept")).schema
     return rows.mapInArrow(run, schema)

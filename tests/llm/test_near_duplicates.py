@@ -120,3 +120,15 @@ def test_repeated_passages_go(spark, odd_docs, no_docs, monkeypatch, shard):
     assert sorted((str(r.doc_id), sha256(r.kept).digest()) for r in got) == want
     assert sum(s.end - s.begin for r in got for s in r.spans) == sum(map(sum, gone))
     assert repeats.without_repeats(no_docs).count() == 0
+
+
+def test_copies_of_a_text_with_repeats_and_clashing_columns(spark):
+    rng = random.Random(6)
+    part = ["".join(rng.choices("abcdefgh ", k=300)) for _ in range(3)]
+    texts = [part[0] + part[1]] * 300 + ["x" + part[1] + part[2], part[2] + "y"]
+    rows = [(i, t, "a", 7, 8) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, runs string, key int, size int").repartition(5)
+    got = {r.doc_id: r for r in repeats.without_repeats(docs, 200).collect()}
+    assert len(got) == 302 and all(got[i].kept == b"" for i in range(300))
+    assert (bytes(got[300].kept), bytes(got[301].kept)) == (b"x", b"y")
+    assert all((r.runs, r.key, r["size"]) == ("a", 7, 8) for r in got.values())
