@@ -36,6 +36,7 @@ WORD_UNITS = 768
 ENDING_UNITS = 256
 UNITS = WORD_UNITS + ENDING_UNITS
 BUCKET = 4_000  # words that a task moves at once
+CHUNK = 500_000  # tokens that a row of the encoded corpus holds, but for a longer last text
 REMEMBERED = 300_000  # words outside the head whose endings a task remembers
 
 
@@ -133,18 +134,24 @@ def encoded(docs: DataFrame, head_words: list[bytes]) -> DataFrame:
     A row runs through many texts and starts with the end token, the first of the head.
     """
 
+    def row(parts: list[np.ndarray], rare: list[bytes]) -> pa.RecordBatch:
+        ids = np.concatenate([np.zeros(1, np.int32), *parts])
+        return pa.RecordBatch.from_arrays([pa.array([ids.tobytes()], pa.binary()), pa.array([b" ".join(rare)], pa.binary())], names=["ids", "rare"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places = Places(head_words)
+        places, parts, rare, size = Places(head_words), [], [], 0
         for batch in batches:
-            parts, rare = [np.zeros(1, np.int32)], []
             for text in batch["text"]:
                 words = tokens(text.as_py())
                 ids = np.fromiter(map(places.__getitem__, words), np.int32, len(words))
                 parts.append(ids)
                 rare += [words[k] for k in np.nonzero(ids < 0)[0].tolist()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([np.concatenate(parts).tobytes()], pa.binary()), pa.array([b" ".join(rare)], pa.binary())], names=["ids", "rare"]
-            )
+                size += len(ids)
+                if size >= CHUNK:
+                    yield row(parts, rare)
+                    parts, rare, size = [], [], 0
+        if parts:
+            yield row(parts, rare)
 
     return docs.select("text").mapInArrow(run, "ids binary, rare binary")
 
