@@ -42,7 +42,17 @@ REMEMBERED = 300_000  # words outside the head whose endings a task remembers
 
 def tokens(text: str | None) -> list[bytes]:
     """Words between ASCII white space, A-Z in lower case, then the end token."""
-    return [*(text or "").encode().lower().split(), END]
+    return split((text or "").encode())
+
+
+def split(text: bytes | None) -> list[bytes]:
+    words = (text or b"").lower().split()
+    words.append(END)
+    return words
+
+
+def texts(batch: pa.RecordBatch) -> list[bytes | None]:
+    return batch["text"].cast(pa.binary()).to_pylist()
 
 
 def ending(word: bytes) -> int:
@@ -56,8 +66,8 @@ def word_counts(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: Counter = Counter()
-            for text in batch["text"]:
-                found.update(tokens(text.as_py()))
+            for text in texts(batch):
+                found.update(split(text))
             words = list(found)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(words, pa.binary()), pa.array([ending(w) for w in words], pa.int32()), pa.array(list(found.values()), pa.int64())],
@@ -141,8 +151,8 @@ def encoded(docs: DataFrame, head_words: list[bytes]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places, parts, rare, size = Places(head_words), [], [], 0
         for batch in batches:
-            for text in batch["text"]:
-                words = tokens(text.as_py())
+            for text in texts(batch):
+                words = split(text)
                 ids = np.fromiter(map(places.__getitem__, words), np.int32, len(words))
                 parts.append(ids)
                 rare += [words[k] for k in np.nonzero(ids < 0)[0].tolist()]
@@ -240,11 +250,11 @@ def moved(corpus: DataFrame, kind: np.ndarray, head: int, pairs: np.ndarray) ->
 def rare_classes(corpus: DataFrame, kind: np.ndarray, pairs: np.ndarray) -> DataFrame:
     """``word``, ``class`` and ``cells`` of the words outside the head: the class that the classes around them speak for.
 
-    ``cells`` counts the classes before a word, after it, and those after it of words outside the head.
+    A cell is the class before a word and, times ``classes``, the class after it; if the word after it
+    is outside the head too, its class counts from ``classes`` on.
     """
     classes = len(pairs)
     speaks = weights(pairs)
-    speaks = np.vstack([speaks, speaks[classes:]])
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -253,17 +263,18 @@ def rare_classes(corpus: DataFrame, kind: np.ndarray, pairs: np.ndarray) -> Data
                 at = np.nonzero(ids < 0)[0]
                 if len(at):
                     words = pa.array(rare.as_py().split(b" "), pa.binary())
-                    after = kind[ids[at + 1]] + np.where(ids[at + 1] < 0, 2 * classes, classes)
-                    for cells in (kind[ids[at - 1]], after):
-                        yield pa.RecordBatch.from_arrays([words, pa.array(cells.astype(np.int32))], names=["word", "cell"])
+                    after = kind[ids[at + 1]] + np.where(ids[at + 1] < 0, classes, 0)
+                    cells = kind[ids[at - 1]] + classes * after
+                    yield pa.RecordBatch.from_arrays([words, pa.array(cells.astype(np.int32))], names=["word", "cell"])
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch["cells"]
             rows = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
             cell, n = (lists.flatten().field(k).to_numpy() for k in (0, 1))
-            table = np.zeros((len(lists), len(speaks)))
-            table[rows, cell] = n
+            table = np.zeros((len(lists), 2 * classes))
+            np.add.at(table, (rows, cell % classes), n)
+            np.add.at(table, (rows, classes + cell // classes % classes), n)
             yield pa.RecordBatch.from_arrays([batch["word"], pa.array((table @ speaks).argmax(1).astype(np.int32)), lists], names=["word", "class", "cells"])
 
     cells = corpus.mapInArrow(near, "word binary, cell int").groupBy("word", "cell").agg(F.count("*").alias("n"))
@@ -288,11 +299,11 @@ def clustered(training: DataFrame, first: pa.Table, classes: int, rounds: int =
 
     pairs = bigrams(corpus, kind, classes, head_only=True)
     around = rare.select("class", F.explode("cells").alias("x")).groupBy("class", "x.cell").agg(F.sum("x.n").alias("n"))
-    for c, cell, n in around.collect():  # a row for each two classes
-        if cell < classes:
-            pairs[cell, c] += n
-        elif cell < 2 * classes:
-            pairs[c, cell - classes] += n
+    around = around.toArrow()  # a row for each three classes at most
+    c, cell, n = (around[k].to_numpy() for k in ("class", "cell", "n"))
+    np.add.at(pairs, (cell % classes, c), n)
+    known = cell < classes * classes
+    np.add.at(pairs, (c[known], cell[known] // classes), n[known])
     heads = training.sparkSession.createDataFrame(pa.table({"word": first["word"].cast(pa.binary()), "class": kind[:head].astype(np.int32)}))
     return heads.union(rare.select("word", "class")), kind[:head], pairs
 
@@ -326,21 +337,27 @@ def scored(docs: DataFrame, training: DataFrame, classes: int = 48, head: int =
     step = follows + emits  # by class before and class
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = dict(zip(head_words, zip(np.log10(head_counts + ADD).tolist(), label.tolist())))
+        places, log_counts = Places(head_words), np.log10(head_counts + ADD)
         for batch in batches:
             rows = []
-            for text in batch["text"]:
-                words = tokens(text.as_py())
-                rare = Counter(w for w in words if w not in known)
-                place = {w: (0.0, -1 - k) for k, w in enumerate(rare)}
-                logs, path = zip(*(known.get(w) or place[w] for w in words))
-                path = np.array((int(label[0]), *path), np.int32)
-                ends = np.stack([path[:-1], path[1:]], axis=1)
-                odd = (ends < 0).any(1)
-                steps = float(step[ends[~odd, 0], ends[~odd, 1]].sum())
+            for text in texts(batch):
+                words = split(text)
+                ids = np.fromiter(map(places.__getitem__, words), np.int32, len(words))
+                odd = np.nonzero(ids < 0)[0]
+                rare: dict[bytes, int] = {}
+                number = np.array([rare.setdefault(words[k], len(rare)) for k in odd.tolist()], np.int32)
+                units = np.zeros(len(rare), np.int32)
+                units[number] = -1 - ids[odd]
+                path = np.empty(len(ids) + 1, np.int32)
+                path[0] = label[0]
+                path[1:] = label[np.maximum(ids, 0)]
+                path[1:][odd] = -1 - number
+                whole = (path[:-1] >= 0) & (path[1:] >= 0)
+                steps = float(step[path[:-1][whole], path[1:][whole]].sum())
                 rows.append((
-                    len(words), len(words) - sum(rare.values()), float(sum(logs)), steps, ends[odd].tobytes(),
-                    list(rare), list(rare.values()), [int(guess[ending(w)]) for w in rare],
+                    len(ids), len(ids) - len(odd), float(log_counts[ids[ids >= 0]].sum()), steps,
+                    np.stack([path[:-1][~whole], path[1:][~whole]], axis=1).tobytes(),
+                    list(rare), np.bincount(number, minlength=len(rare)), guess[units].astype(np.int32),
                 ))
             types = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.binary(), pa.list_(pa.binary()), pa.list_(pa.int64()), pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays(
