@@ -144,11 +144,11 @@ def sliced(
     shared = (
         records.select("orcid_id", "block_key", F.explode("tokens").alias("word"))
         .join(used, ["block_key", "word"])
-        .groupBy("orcid_id")
+        .groupBy("orcid_id", "block_key")
         .agg(F.array_sort(F.collect_list("word")).alias("known"))
     )
     known = F.coalesce("known", F.array().cast("array<string>"))
-    records = records.select("orcid_id", "block_key").join(shared, "orcid_id", "left").withColumn("known", known)
+    records = records.select("orcid_id", "block_key").join(shared, ["orcid_id", "block_key"], "left").withColumn("known", known)
     lowest = Window.partitionBy("block_key", "known").orderBy("orcid_id")
     groups = (
         records.withColumn("_n", F.row_number().over(lowest))
@@ -213,3 +213,24 @@ def top_keys(agents: DataFrame, k: int = 20) -> DataFrame:
     top = counts.orderBy(F.col("agents").desc(), F.col("block_key").asc()).limit(k)
     w = Window.orderBy(F.col("agents").desc(), F.col("block_key").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "block_key", "agents")
+
+
+def near_keys(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Pairs of block keys (``near_key`` of ``left``, ``block_key`` of ``right``) that one change turns into each other.
+
+    A change inserts, deletes or replaces a character or swaps two neighbours.  Keys
+    that close are equal once each has lost one character at most, so they meet in an
+    index of keys with a character left out, and only such pairs are compared.
+    """
+
+    def index(df: DataFrame, name: str) -> DataFrame:
+        key = F.col("block_key")
+        cuts = F.transform(F.sequence(F.lit(1), F.length(key)), lambda i: F.concat(F.left(key, i - 1), F.substr(key, i + 1)))
+        cuts = F.array_distinct(F.concat(F.array(key), cuts))
+        return df.select("block_key").distinct().withColumn("_cut", F.explode(cuts)).toDF(name, "_cut")
+
+    a, b = F.col("near_key"), F.col("block_key")
+    swap = lambda i: F.concat(F.left(a, i - 1), F.substr(a, i + 1, F.lit(1)), F.substr(a, i, F.lit(1)), F.substr(a, i + 2))
+    swapped = (F.length(a) == F.length(b)) & (F.length(a) > 1) & F.exists(F.sequence(F.lit(1), F.greatest(F.length(a) - 1, F.lit(1))), lambda i: swap(i) == b)
+    pairs = index(left, "near_key").join(index(right, "block_key"), "_cut").drop("_cut").distinct()
+    return pairs.where((a != b) & ((F.levenshtein(a, b, 1) == 1) | swapped))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from namelink import schemas
 from namelink.functions.names import strip_whitespace
+from namelink.operators.registry import latest_version
 
 HIT_LIST = {"orcid": "expanded-result", "openalex": "results"}
 RESPONSE_COLUMNS = [
@@ -146,3 +147,24 @@ def flatten_openalex(statused: DataFrame) -> DataFrame:
         F.col("h")["display_name"].alias("display_name"),
         F.col("h")["works_count"].cast("bigint").alias("works_count"),
     )
+
+
+def with_version_state(hits: DataFrame, records: DataFrame) -> DataFrame:
+    """Compare each hit with the registry version that was current when its answer was fetched.
+
+    ``version_at`` is the time of that version.  ``state`` is ``unknown`` without one,
+    ``outdated`` if a later version exists, else ``current``.  ``names_differ`` says whether the
+    hit's names are still those of the latest version; it is null for an id not in ``records``.
+    """
+    hit = ["agent_id", "position"]
+    versions = records.select("orcid_id", "last_modified").distinct()
+    seen = F.when(F.col("last_modified") <= F.col("fetched_at"), F.col("last_modified"))
+    times = hits.select(*hit, "orcid_id", "fetched_at").join(versions, "orcid_id").groupBy(*hit).agg(
+        F.max(seen).alias("version_at"), F.max("last_modified").alias("newest")
+    )
+    names = ["given_names", "family_names", "credit_name"]
+    latest = latest_version(records).select("orcid_id", F.struct(*names).alias("latest"))
+    state = F.when(F.col("version_at").isNull(), "unknown").when(F.col("newest") > F.col("fetched_at"), "outdated").otherwise("current")
+    differ = F.when(F.col("latest").isNotNull(), ~F.struct(*names).eqNullSafe(F.col("latest")))
+    rows = hits.join(times, hit, "left").join(latest, "orcid_id", "left")
+    return rows.select(*hit, "orcid_id", "fetched_at", "version_at", state.alias("state"), differ.alias("names_differ"))

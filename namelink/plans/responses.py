@@ -12,7 +12,7 @@ from namelink.operators import matching as m
 from namelink.operators import registry as reg
 from namelink.operators import responses as rsp
 from namelink.operators import sinks
-from namelink.plans.sql_common import lcs, ratio, with_ctes
+from namelink.plans.sql_common import CTES, lcs, ratio, with_ctes
 from namelink.plans.stages import RegistryStages
 from namelink.session import fresh_dir
 from namelink.sources.tables import Tables
@@ -105,6 +105,20 @@ def lookup_retry_queue(
     return kept.join(failed, "agent_id").select("agent_id", "searched_name", "outcome", url.alias("url"))
 
 
+def answers_outdated(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Which hits of the stored registry answers newer registry versions have overtaken.
+
+    Each hit is compared with the version that was current when its answer was fetched.
+    Writes ``agents``: those with an outdated hit, to be searched again.
+    """
+    out = out_dir or fresh_dir(spark, "answers_outdated")
+    t = Tables(spark, data_dir)
+    hits = sinks.save_stage(rsp.flatten_orcid(rsp.status(t.lookup_response), keep=("fetched_at",)), f"{out}/hits")
+    marked = sinks.save_stage(rsp.with_version_state(hits, t.registry_record), f"{out}/states")
+    marked.where("state = 'outdated'").select("agent_id").distinct().write.parquet(f"{out}/agents")
+    return marked
+
+
 def link_lookup_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_lookup_link(Tables(spark, data_dir)).passed
 
@@ -228,6 +242,18 @@ def _with_kept(select: str, extra: dict[str, str]) -> str:
     return "WITH " + ",\n".join(parts) + "\n" + select
 
 
+ANSWERS_OUTDATED_SQL = _resp_ctes(
+    """SELECT f.agent_id, f.position, f.orcid_id, s.fetched_at, v.version_at,
+  CASE WHEN v.version_at IS NULL THEN 'unknown' WHEN v.newest > s.fetched_at THEN 'outdated' ELSE 'current' END AS state,
+  CASE WHEN r.orcid_id IS NOT NULL THEN f.given_names IS DISTINCT FROM r.given_names OR f.family_names IS DISTINCT FROM r.family_names
+    OR f.credit_name IS DISTINCT FROM r.credit_name END AS names_differ
+FROM flat f JOIN status s ON s.agent_id = f.agent_id AND s.service = 'orcid'
+LEFT JOIN reg r ON r.orcid_id = f.orcid_id,
+LATERAL (SELECT max(last_modified) FILTER (last_modified <= s.fetched_at) AS version_at, max(last_modified) AS newest
+  FROM registry_record g WHERE g.orcid_id = f.orcid_id) v""",
+    {"reg": CTES["reg"]},
+)
+
 LINK_LOOKUP_BATCH_SQL = _with_kept(
     "SELECT agent_id, searched_name AS full_name, name AS target_name, field AS best_match_source_field, orcid_id, "
     "score AS match_confidence FROM hbest WHERE score >= 70",

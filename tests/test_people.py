@@ -8,7 +8,10 @@ from datetime import datetime
 import numpy as np
 
 from handmade import agent, data_dir, record, role
+from namelink.operators import candidates as cand
 from namelink.operators.agreement import fitted
+from namelink.operators.assignment import settled
+from namelink.operators.sinks import save_stage
 from namelink.plans import collecting, people
 
 
@@ -107,3 +110,55 @@ def test_weights_are_recovered_from_counts_alone():
     p = fitted(patterns, n.astype(float))
     true = np.bincount(which.ravel(), same) / n
     assert np.abs(p - true)[n > 500].max() < 0.05
+
+
+def test_surnames_one_change_away(spark):
+    keys = ["marden", "mardne", "marsden", "mardin", "madren", "maren", "mardens", "marde", "nedram", "mrdena", "a", "b", "ab", "ba", "abc", "aab"]
+    df = spark.createDataFrame([(k,) for k in keys], "block_key string")
+
+    def close(a, b):
+        edits = {a[:i] + c + a[j:] for i in range(len(a) + 1) for j in (i, i + 1) for c in ("", *"abcdeimnrs")}
+        return a != b and b in edits | {a[:i] + a[i + 1] + a[i] + a[i + 2 :] for i in range(len(a) - 1)}
+
+    assert rows(cand.near_keys(df, df), "near_key", "block_key") == sorted((a, b) for a in keys for b in keys if close(a, b))
+
+
+def test_misspelt_surnames_find_their_records(spark, tmp_path):
+    folder = data_dir(
+        spark, tmp_path / "in", agent=[agent(1, "Ann", "Marden"), agent(2, "Bo", "Sørtan")],
+        registry_record=[record("a", "Ann", "Mardne"), record("b", "Ann", "Marden"), record("c", "Bo", "Sortan"), record("d", "Ann", "Quist")],
+    )
+    found = people.link_misspelt_surnames(spark, folder)
+    assert rows(found, "agent_id", "orcid_id", "target_name") == [(1, "a", "Ann Mardne"), (2, "c", "Bo Sortan")]
+
+
+def plainly_settled(claims):
+    """Grant claims one at a time."""
+    claims, granted = list(claims), []
+    while True:
+        rivals = lambda c: [d for d in claims if d != c and (d[0] == c[0] or d[1] == c[1])]
+        win = next((c for c in claims if all(c[2] > d[2] for d in rivals(c))), None)
+        if win is None:
+            return sorted(granted), sorted(claims)
+        granted.append(win)
+        claims = [c for c in claims if c[0] != win[0] and c[1] != win[1]]
+
+
+def test_claims_are_settled_together(spark, tmp_path):
+    rng = np.random.default_rng(4)
+    pairs = sorted({(int(a), f"id{b}") for a, b in rng.integers(0, 40, (150, 2))})
+    chain = [(100 + i // 2, f"chain{(i + 1) // 2}", 100 - i) for i in range(12)]
+    for k, claims in enumerate(([(1, "x", 100), (1, "y", 80), (2, "x", 90), (2, "z", 75)], [(*p, int(rng.integers(70, 101))) for p in pairs] + chain, [])):
+        df = spark.createDataFrame(claims, "person_id long, orcid_id string, match_confidence int")
+        granted, undecided = settled(df, lambda df, name: save_stage(df, f"{tmp_path}/{k}/{name}"))
+        assert (rows(granted, "*"), rows(undecided, "*")) == plainly_settled(claims)
+
+
+def test_each_person_gets_one_registry_id(spark, tmp_path):
+    folder = data_dir(
+        spark, tmp_path / "in", agent=[agent(1, "Ann", "Oster"), agent(2, "ann", "Oster"), agent(3, "Bo", "Lund"), agent(4, "Cy", "Moss")],
+        registry_record=[record("a", "Ann", "Oster"), record("b", "Anne", "Oster"), record("c", "Bo", "Lund"), record("d", "Cy", "Moss"), record("e", "Cy", "Moss")],
+    )
+    found = people.assign_registry_ids(spark, folder, str(tmp_path / "out"))
+    assert rows(found, "person_id", "agent_ids", "orcid_id", "match_confidence") == [(1, [1, 2], "a", 100), (3, [3], "c", 100)]
+    assert rows(spark.read.parquet(str(tmp_path / "out/open")), "person_id", "orcid_id") == [(4, "d"), (4, "e")]

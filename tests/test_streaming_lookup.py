@@ -14,6 +14,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from compare import duck, diff
+from handmade import agent, data_dir
 from namelink.operators import lookup as lk
 from namelink.plans import lookup as plk
 from namelink.plans import responses as ps
@@ -132,3 +133,20 @@ def test_status_windows_restart_counts_every_answer_once(spark, sf_small):
         shutil.move(os.path.join(held, f), os.path.join(first, f))
     final = jobs.lookup_status_windows(spark, folder, out_dir=out, checkpoint=ckpt, files_per_batch=2)
     assert diff(final, duck(sf_small), jobs.LOOKUP_STATUS_WINDOWS_SQL) is None
+
+
+def test_author_index_rows_for_answers_and_failures(spark, tmp_path):
+    names = ["Good", "Limited", "Broken", "Silent", "Odd", "Empty"]
+    folder = data_dir(spark, tmp_path / "in", agent=[agent(i, "Ann", n) for i, n in enumerate(names)] + [agent(9, "Ann", "Good")])
+
+    def service(url):
+        if "Good" in url:
+            return 200, json.dumps({"meta": {"count": 1}, "results": [{"id": "A1", "display_name": "Ann Good", "works_count": 3}]})
+        answers = {"Limited": (429, None), "Broken": (200, '{"results": [{"id"'), "Silent": (None, None), "Odd": (200, "<html>"), "Empty": (200, '{"results": []}')}
+        return next(answer for name, answer in answers.items() if name in url)
+
+    found = plk.lookup_openalex(spark, folder, transport=service, rate_per_second=1e6).collect()
+    good = [("A1", "Ann Good", 3)]
+    assert {r.agent_id: (r.http_status, [tuple(x) for x in r.results]) for r in found} == {
+        0: (200, good), 1: (429, []), 2: (200, []), 3: (None, []), 4: (200, []), 5: (200, []), 9: (200, good),
+    }
