@@ -34,9 +34,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without passages that occur twice; a character that a cut divides goes too."""
-    rows = repeats.without_repeats(docs)
-    left = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    text = F.when((F.size("spans") > 0), left).otherwise(F.col("text"))
+    rows = repeats.without_repeats(docs, characters=True)
+    text = F.when(F.size("spans") > 0, F.col("kept").cast("string")).otherwise(F.col("text"))
     rows = rows.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return rows.select(docs.columns)
 

@@ -265,13 +265,29 @@ def removed_spans(runs: list[dict], window: int) -> list[tuple[int, int]]:
     return spans
 
 
-def without_repeats(docs: DataFrame, window: int = 200) -> DataFrame:
+def whole_characters(data: bytes, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """``spans`` of UTF-8 text, widened to the ends of the characters that they divide."""
+    wide: list[tuple[int, int]] = []
+    for a, b in spans:
+        while 0 < a < len(data) and data[a] & 0xC0 == 0x80:
+            a -= 1
+        while b < len(data) and data[b] & 0xC0 == 0x80:
+            b += 1
+        if wide and a <= wide[-1][1]:
+            wide[-1] = (wide[-1][0], b)
+        else:
+            wide.append((a, b))
+    return wide
+
+
+def without_repeats(docs: DataFrame, window: int = 200, characters: bool = False) -> DataFrame:
     """Add ``spans`` and ``kept`` to every row of ``docs``.
 
     ``spans`` lists the removed byte ranges (``begin``, ``end``) of the UTF-8
     text, ``kept`` holds the other bytes.  A null text counts as empty.  Texts
     shorter than ``window`` stay whole; rows that repeat a text of ``window``
-    bytes or more lose all of it.  Columns named ``spans`` and ``kept`` are replaced.
+    bytes or more lose all of it.  With ``characters``, characters that a span divides
+    are removed whole, so ``kept`` stays UTF-8.  Columns named ``spans`` and ``kept`` are replaced.
     """
     ship_package(docs.sparkSession)
     docs = docs.drop("spans", "kept")
@@ -287,6 +303,8 @@ def without_repeats(docs: DataFrame, window: int = 200) -> DataFrame:
             for text, found in zip(columns[names.index("text")], batch["runs"], strict=True):
                 data = b"" if text.as_py() is None else text.as_buffer().to_pybytes()
                 spans = removed_spans(found.as_py() or [], window)
+                if characters:
+                    spans = whole_characters(data, spans)
                 cuts.append([{"begin": a, "end": b} for a, b in spans])
                 edges = [0, *(x for s in spans for x in s), len(data)]
                 kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))

@@ -132,3 +132,14 @@ def test_copies_of_a_text_with_repeats_and_clashing_columns(spark):
     assert len(got) == 302 and all(got[i].kept == b"" for i in range(300))
     assert (bytes(got[300].kept), bytes(got[301].kept)) == (b"x", b"y")
     assert all((r.runs, r.key, r["size"]) == ("a", 7, 8) for r in got.values())
+
+
+def test_cuts_spare_other_characters(spark):
+    part = "".join(random.Random(7).choices("äß€abc", k=200))
+    data = part.encode()
+    texts = ["\ufffdé" + part + "é\ufffd", "è" + part + "è"]  # é and è share their first byte
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    kept = {r.doc_id: bytes(r.kept).decode() for r in repeats.without_repeats(docs, characters=True).collect()}
+    assert kept == {0: "\ufffdé\ufffd", 1: "è"}
+    assert repeats.whole_characters(data, [(0, len(data))]) == [(0, len(data))]
+    assert repeats.whole_characters("a€€b".encode(), [(2, 3), (5, 6)]) == [(1, 7)]
