@@ -113,3 +113,35 @@ def test_id_check_quarantines_exactly_the_invalid_ids(spark, sf_small):
     invalid = {r.orcid_id for r in checked.where(~F.col("valid")).collect()}
     assert invalid == {r.orcid_id for r in spark.read.parquet(path).collect()}
     assert checked.count() == checked.select("orcid_id").distinct().count()
+
+
+def joined_rows(df):
+    """Rows that all joins of ``df`` put out while it is collected."""
+    df.collect()
+    nodes, rows = [df._jdf.queryExecution().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        if "Join" in node.nodeName():
+            rows += node.metrics().apply("numOutputRows").value()
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return rows
+
+
+def test_window_needs_no_list_of_all_pairs(spark):
+    agents = spark.range(400).selectExpr("id as agent_id", "'lee' as block_key", "array(concat('a', id), 'lee') as tokens")
+    records = spark.range(500).selectExpr("cast(id as string) as orcid_id", "'lee' as block_key", "array(concat('a', id), 'lee') as tokens")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert joined_rows(cand.sliced(agents, records)) < 5000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+def test_window_of_names_with_many_words(spark):
+    words = [["lee", "ann"], ["lee", "ann", "bo", "cy"], ["ann", "bo"], ["lee"], ["lee", "bo", "cy", "di", "ed"], ["cy"]]
+    agents = spark.createDataFrame([(i, "lee", w) for i, w in enumerate(words)], "agent_id long, block_key string, tokens array<string>")
+    records = agents.selectExpr("concat('r', 9 - agent_id) as orcid_id", "block_key", "tokens")
+    want = brute_force_slice(cand.blocked_pairs(agents, records), 1, 3).select("agent_id", "orcid_id", "relevance", F.col("rank").cast("int")).collect()
+    for most_words in (0, 2, 10):
+        assert sorted(cand.sliced(agents, records, 1, 3, most_words=most_words).collect()) == sorted(want)
