@@ -12,7 +12,7 @@ from namelink.operators import candidates as cand
 from namelink.operators.agreement import fitted
 from namelink.operators.assignment import settled
 from namelink.operators.sinks import save_stage
-from namelink.plans import collecting, people
+from namelink.plans import collecting, people, stages
 
 
 def rows(df, *columns):
@@ -101,6 +101,14 @@ def test_agreement_makes_one_person_more_probable(spark, tmp_path):
     assert found[0, "Ann"] >= found[20, "Cyrus"] >= found[20, "Bo"]
 
 
+def test_registry_ids_are_settled_after_one_search(spark, tmp_path, monkeypatch):
+    searches, search = [], stages.cand.sliced
+    monkeypatch.setattr(stages.cand, "sliced", lambda *args: searches.append(1) or search(*args))
+    folder = data_dir(spark, tmp_path / "in", agent=[agent(1, "Ann", "Oster")], registry_record=[record("a", "Ann", "Oster")])
+    assert [r.orcid_id for r in people.assign_registry_ids(spark, folder).collect()] == ["a"]
+    assert len(searches) == 1
+
+
 def test_weights_are_recovered_from_counts_alone():
     rng = np.random.default_rng(1)
     same = rng.random(200_000) < 0.2
