@@ -101,6 +101,22 @@ def test_agreement_makes_one_person_more_probable(spark, tmp_path):
     assert found[0, "Ann"] >= found[20, "Cyrus"] >= found[20, "Bo"]
 
 
+def test_pairs_are_not_stored_to_learn_from_them(spark, tmp_path, monkeypatch):
+    stored = []
+
+    def save(df, path, store=people.save_stage):
+        stored.append(store(df, path).count())
+        return spark.read.schema(df.schema).parquet(path)
+
+    monkeypatch.setattr(people, "save_stage", save)
+    folder = data_dir(
+        spark, tmp_path / "in", agent=[agent(i, f"Ann{'abcdefghijklmnopqrst'[i]}", "Oster") for i in range(20)],
+        registry_record=[record(str(i), "Ann", "Oster") for i in range(30)],
+    )
+    assert people.match_probability(spark, folder).count() == 600
+    assert max(stored) <= 30
+
+
 def test_registry_ids_are_settled_after_one_search(spark, tmp_path, monkeypatch):
     searches, search = [], stages.cand.sliced
     monkeypatch.setattr(stages.cand, "sliced", lambda *args: searches.append(1) or search(*args))
