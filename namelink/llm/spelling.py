@@ -98,13 +98,21 @@ def signed(words: DataFrame, half: int, longer: bool) -> DataFrame:
     return rows.select("word", "n", F.explode("signatures").alias("signature"))
 
 
-def near_pairs(words: DataFrame, half: int) -> DataFrame:
-    """Pairs of words that differ by one letter, both ways round: ``word``, ``n``, ``near``, ``near_n``."""
+def close_words(words: DataFrame, half: int) -> DataFrame:
+    """Pairs of words that differ by one letter, once for each signature that they share.
+
+    Spark takes a table of signatures to be as small as the file of words that it is made
+    from, and would broadcast it through the driver; the hint has both sides shuffled.
+    """
     a = signed(words, half, False).toDF("a_word", "a_n", "signature")
     b = signed(words, half, True).toDF("b_word", "b_n", "signature")
     once = (F.length("a_word") < F.length("b_word")) | (F.col("a_word") < F.col("b_word"))
-    pairs = a.join(b, "signature").where((F.levenshtein("a_word", "b_word", 1) == 1) & once).drop("signature").distinct()
-    pairs = saved(pairs, "near-words")
+    return a.join(b.hint("merge"), "signature").where((F.levenshtein("a_word", "b_word", 1) == 1) & once).drop("signature")
+
+
+def near_pairs(words: DataFrame, half: int) -> DataFrame:
+    """Pairs of words that differ by one letter, both ways round: ``word``, ``n``, ``near``, ``near_n``."""
+    pairs = saved(close_words(words, half).distinct(), "near-words")
     return pairs.union(pairs.select("b_word", "b_n", "a_word", "a_n")).toDF("word", "n", "near", "near_n")
 
 
@@ -117,7 +125,7 @@ def with_roots(forms: DataFrame) -> DataFrame:
     roots = forms.select("word", "form", F.col("form").alias("root"))
     for _ in count():
         ahead = roots.select(F.col("word").alias("root"), F.col("root").alias("ahead"))
-        roots = saved(roots.join(ahead, "root", "left"), "word-roots")
+        roots = saved(roots.join(ahead.hint("merge"), "root", "left"), "word-roots")
         if roots.where("ahead is not null").isEmpty():
             return roots.select("word", "form", "root")
         roots = roots.select("word", "form", F.coalesce("ahead", "root").alias("root"))
@@ -142,6 +150,6 @@ def variants(docs: DataFrame, length: int = 6, occurrences: int = 5, ratio: int
     near = saved(near.select("word", "n_near", "best.form", (-F.col("best.n")).alias("form_n"), (-F.col("best.n") >= ratio * F.col("n")).alias("meant")), "nearest-words")
     forms = with_roots(near.where("meant").select("word", "form"))
     near = near.select("word", "n_near", F.when(F.col("meant"), F.col("form_n")).alias("form_n"))
-    return words.join(near, "word", "left").join(forms, "word", "left").select(
+    return words.join(near.hint("merge"), "word", "left").join(forms.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), "form_n"
     )

@@ -67,6 +67,15 @@ def test_spelling_variants_equal_a_comparison_of_all_pairs(spark):
     assert rows(spelling.variants(docs), "word", "form", "root", "n", "n_near", "form_n") == want
 
 
+def test_signatures_do_not_pass_through_the_driver(spark, capsys):
+    words = spark.createDataFrame([("colour", 9), ("colours", 5), ("valour", 7)], "word string, n bigint")
+    pairs = spelling.close_words(words, 3)
+    assert {(r.a_word, r.b_word) for r in pairs.collect()} == {("colour", "colours")}
+    pairs.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_spelling_variants_of_nothing(spark, no_docs, odd_docs):
     assert spelling.variants(no_docs).count() == 0
     assert spelling.variants(odd_docs).where("root is null").count() == 0
