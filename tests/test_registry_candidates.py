@@ -145,3 +145,10 @@ def test_window_of_names_with_many_words(spark):
     want = brute_force_slice(cand.blocked_pairs(agents, records), 1, 3).select("agent_id", "orcid_id", "relevance", F.col("rank").cast("int")).collect()
     for most_words in (0, 2, 10):
         assert sorted(cand.sliced(agents, records, 1, 3, most_words=most_words).collect()) == sorted(want)
+
+
+def test_word_sets_do_not_pass_through_the_driver(spark):
+    agents = spark.createDataFrame([(1, "lee", ["lee", "ann"])], "agent_id long, block_key string, tokens array<string>")
+    records = agents.selectExpr("concat('r', agent_id) as orcid_id", "block_key", "tokens")
+    plan = cand.sliced(agents, records)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
