@@ -152,3 +152,28 @@ def test_word_sets_do_not_pass_through_the_driver(spark):
     records = agents.selectExpr("concat('r', agent_id) as orcid_id", "block_key", "tokens")
     plan = cand.sliced(agents, records)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_all_pairs_are_ranked_without_a_shuffle_of_pairs(spark):
+    agents = spark.range(400).selectExpr("id as agent_id", "'lee' as block_key", "array(concat('a', id), 'lee') as tokens")
+    records = spark.range(500).selectExpr("cast(id as string) as orcid_id", "'lee' as block_key", "array(concat('a', id), 'lee') as tokens")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        ranked = cand.ranked_pairs(agents, records)
+        assert joined_rows(ranked) < 5000 and ranked.count() == 400 * 500
+        plan = ranked._jdf.queryExecution().executedPlan().toString()
+        assert plan.lstrip().startswith("MapInArrow")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+def test_ranks_of_all_pairs_when_blocks_are_cut(spark):
+    words = [["lee", "ann"], ["lee", "ann", "bo", "cy"], ["ann", "bo"], ["lee"], ["lee", "bo", "cy", "di", "ed"], ["cy"], []]
+    rows = [(i, key, w) for i, (key, w) in enumerate((k, w) for k in ("lee", "li") for w in words)] + [(20, "alone", ["ann"])]
+    agents = spark.createDataFrame(rows, "agent_id long, block_key string, tokens array<string>")
+    records = agents.where("agent_id < 11").selectExpr("concat('r', 30 - agent_id) as orcid_id", "block_key", "tokens")
+    want = brute_force_slice(cand.blocked_pairs(agents, records), 0, 100).select("agent_id", "orcid_id", "relevance", F.col("rank").cast("int")).collect()
+    assert len(want) == 7 * 7 + 7 * 4
+    for pairs, held in ((10**9, 10**9), (3, 10**9), (10**9, 3), (2, 1)):
+        assert sorted(cand.ranked_pairs(agents, records, pairs, held).collect()) == sorted(want)
