@@ -88,6 +88,21 @@ def test_changes_bring_matches_up_to_date(spark, tmp_path):
     assert rows(searched, "agent_id") == [(1,), (2,), (3,)]
 
 
+def test_registry_is_merged_once_for_both_searches(spark, tmp_path, monkeypatch):
+    scans = []
+
+    def save(df, path, store=people.save_stage):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        scans.extend(line for line in plan.splitlines() if "FileScan" in line and "last_modified" in line)
+        return store(df, path)
+
+    for module in (people, stages):
+        monkeypatch.setattr(module, "save_stage", save)
+    folder = data_dir(spark, tmp_path / "in", agent=[agent(1, "Ann", "Oster")], registry_record=[record("a", "Ann", "Oster", last_modified=datetime(2025, 3, 1))])
+    assert rows(people.link_registry_changes(spark, folder), "agent_id", "orcid_id", "change") == [(1, "a", "added")]
+    assert len(scans) == 1
+
+
 def test_agreement_makes_one_person_more_probable(spark, tmp_path):
     given = ["Ann", "Bo", "Cyrus", "Dina", "Egon", "Fay", "Gus", "Hedda"]
     folder = data_dir(
